@@ -72,9 +72,12 @@ def activity_columns() -> dict[str, Column]:
     return cols
 
 
-def lifecycle_columns() -> dict[str, Column]:
-    """new, recurring, reactivated, lost and refunded flags with 0/1 counters."""
-    y0, y1, y2 = (_flag(F.col(f"revenue_{s}") > 0) for s in YEAR_SUFFIXES)
+def lifecycle_columns(revenue_columns=tuple(f"revenue_{s}" for s in YEAR_SUFFIXES)) -> dict[str, Column]:
+    """new, recurring, reactivated, lost and refunded flags with 0/1 counters.
+
+    revenue_columns name the net revenue of the anchor year and the two before it.
+    """
+    y0, y1, y2 = (_flag(F.col(c) > 0) for c in revenue_columns)
     flags = {
         "new": y0 & ~y1 & ~y2,
         "recurring": y0 & y1,
@@ -89,18 +92,62 @@ def lifecycle_columns() -> dict[str, Column]:
     return cols
 
 
-def segment_column() -> Column:
-    """The first true lifecycle flag in priority order, else 'review'."""
+def segment_column(flags: dict[str, Column] | None = None) -> Column:
+    """The first true lifecycle flag in priority order, else 'review'.
+
+    flags maps is_new ... is_refunded to columns; by default the columns of those names.
+    """
+    f = flags or {k: F.col(k) for k in ("is_new", "is_recurring", "is_reactivated", "is_lost", "is_refunded")}
     return (
-        F.when(F.col("is_new"), F.lit(config.SEGMENT_NEW))
-        .when(F.col("is_recurring"), F.lit(config.SEGMENT_RECURRING))
-        .when(F.col("is_reactivated"), F.lit(config.SEGMENT_REACTIVATED))
-        .when(F.col("is_lost"), F.lit(config.SEGMENT_LOST))
-        .when(F.col("is_refunded"), F.lit(config.SEGMENT_REFUNDED))
+        F.when(f["is_new"], F.lit(config.SEGMENT_NEW))
+        .when(f["is_recurring"], F.lit(config.SEGMENT_RECURRING))
+        .when(f["is_reactivated"], F.lit(config.SEGMENT_REACTIVATED))
+        .when(f["is_lost"], F.lit(config.SEGMENT_LOST))
+        .when(f["is_refunded"], F.lit(config.SEGMENT_REFUNDED))
         .otherwise(F.lit(config.SEGMENT_REVIEW))
     )
 
 
+def yearly_summary(days: DataFrame, years) -> DataFrame:
+    """Per customer: lifetime totals and net revenue for each listed year (revenue_<year>)."""
+    year = F.year("order_date")
+    return days.groupBy("customer_id").agg(
+        F.sum("net_revenue").alias("total_net_revenue"),
+        F.sum("return_value").alias("total_return_value"),
+        *[
+            F.sum(F.when(year == F.lit(y), F.col("net_revenue")).otherwise(F.lit(0))).alias(f"revenue_{y}")
+            for y in years
+        ],
+    )
+
+
+def segment_for_anchor(anchor_year: int) -> Column:
+    """Segment column over a yearly_summary that covers anchor_year and the two years before."""
+    cols = lifecycle_columns(tuple(f"revenue_{anchor_year - k}" for k in range(3)))
+    return segment_column({k: v for k, v in cols.items() if k.startswith("is_")})
+
+
+def segments_by_anchor_year(days: DataFrame, anchors) -> DataFrame:
+    """Customers per (anchor_year, segment), one profile per anchor year."""
+    summary = yearly_summary(days, range(min(anchors) - 2, max(anchors) + 1))
+    long = summary.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(a).alias("anchor_year"), segment_for_anchor(a).alias("segment")) for a in anchors])
+        ).alias("s")
+    )
+    return long.groupBy("s.anchor_year", "s.segment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_transitions(days: DataFrame, from_year: int, to_year: int) -> DataFrame:
+    """Customers per (segment with from_year as anchor, segment with to_year as anchor)."""
+    years = range(min(from_year, to_year) - 2, max(from_year, to_year) + 1)
+    summary = yearly_summary(days, years)
+    return summary.groupBy(
+        segment_for_anchor(from_year).alias("from_segment"),
+        segment_for_anchor(to_year).alias("to_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
 def customer_activity(summary: DataFrame) -> DataFrame:
     return summary.withColumns(activity_columns()).select(
         "customer_id", "bought_y0", "bought_y1", "bought_y2", "is_active", "active_count"
