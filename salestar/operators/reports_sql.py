@@ -228,3 +228,16 @@ GROUP BY 1, 2"""
 
 SEGMENT_BY_ANCHOR_YEAR_SQL = segment_by_anchor_year_sql()
 SEGMENT_TRANSITIONS_SQL = segment_transitions_sql()
+
+REGISTER_VIEWS_SQL = with_profile(f"""
+SELECT 'sales_fact' AS view_name, count(*) AS row_count FROM sales_fact
+UNION ALL SELECT 'order_gaps', count(*) FROM gaps
+UNION ALL SELECT 'customer_profile', count(*) FROM profile
+UNION ALL SELECT 'dim_customer', count(DISTINCT split_part(customer_code, '.', 1)) FROM order_lines WHERE customer_code IS NOT NULL
+UNION ALL SELECT 'dim_store', count(*) FROM ({DIM_STORE_SQL})
+UNION ALL SELECT 'dim_product', count(DISTINCT sku) FROM order_lines WHERE sku IS NOT NULL""")
+
+PARTITIONED_FACT_EXPORT_SQL = FACT + """
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+  count(*) AS line_count, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue
+FROM sales_fact GROUP BY 1, 2"""
