@@ -343,3 +343,28 @@ def segment_counts(profile: DataFrame) -> DataFrame:
         _sum("total_net_revenue"),
         _sum("revenue_y0"),
     )
+
+
+def price_outliers(fact: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
+    """Sale lines paid below low or above high times their SKU's median paid price.
+
+    The median is the lower middle value (percentile_disc 0.5), kept per SKU as
+    a count per distinct price, so memory follows distinct prices, not lines.
+    """
+    sales = fact.filter(
+        (F.col("movement") == F.lit(SALE)) & F.col("sku").isNotNull() & (F.col("unit_price") > 0)
+    )
+    medians = sales.groupBy("sku").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_price)").cast("decimal(18,4)").alias("sku_median")
+    )
+    joined = sales.select("line_id", "sku", "unit_price").join(medians, "sku")
+    far = (F.col("unit_price") < F.col("sku_median") * F.lit(low)) | (
+        F.col("unit_price") > F.col("sku_median") * F.lit(high)
+    )
+    return joined.filter(far).select(
+        "line_id",
+        "sku",
+        "unit_price",
+        "sku_median",
+        round_ratio(F.col("unit_price"), F.col("sku_median"), 4).cast("decimal(18,4)").alias("ratio"),
+    )

@@ -241,3 +241,13 @@ PARTITIONED_FACT_EXPORT_SQL = FACT + """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
   count(*) AS line_count, CAST(sum(net_revenue) AS DECIMAL(38,4)) AS net_revenue
 FROM sales_fact GROUP BY 1, 2"""
+
+PRICE_OUTLIERS_SQL = FACT + f""",
+s AS (SELECT line_id, sku, unit_price FROM sales_fact WHERE movement = 'sale' AND sku IS NOT NULL AND unit_price > 0),
+ranked AS (SELECT sku, unit_price, row_number() OVER (PARTITION BY sku ORDER BY unit_price) AS pos,
+             count(*) OVER (PARTITION BY sku) AS n FROM s),
+medians AS (SELECT sku, unit_price AS sku_median FROM ranked WHERE pos = (n + 1) // 2)
+SELECT s.line_id, s.sku, s.unit_price, CAST(m.sku_median AS DECIMAL(18,4)) AS sku_median,
+  CAST({_ratio(_money_units("s.unit_price"), _money_units("m.sku_median"), 4)} AS DECIMAL(18,4)) AS ratio
+FROM s JOIN medians m ON m.sku = s.sku
+WHERE s.unit_price < m.sku_median * 0.5 OR s.unit_price > m.sku_median * 1.5"""
