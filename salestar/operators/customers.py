@@ -208,7 +208,7 @@ def retention_flags(
 def average_purchase_gap(gaps: DataFrame) -> DataFrame:
     """Exact mean of each customer's non-NULL gap_days, rounded once to 2 places."""
     return gaps.groupBy("customer_id").agg(
-        round_ratio(F.sum("gap_days"), F.count("gap_days"), 2)
+        round_ratio(F.sum("gap_days"), F.count("gap_days"), 2, scale=0)
         .cast("decimal(12,2)")
         .alias("avg_gap_days")
     )
@@ -248,7 +248,7 @@ def discount_order_counts(status: DataFrame) -> DataFrame:
 
 def discount_affinity_columns(threshold: float) -> dict[str, Column]:
     """Share of discounted orders, rounded once to a whole percent, and the flag on it."""
-    share = round_ratio(F.col("discounted_orders") * F.lit(100), F.col("order_count"), 0).cast("int")
+    share = round_ratio(F.col("discounted_orders") * F.lit(100), F.col("order_count"), 0, scale=0).cast("int")
     flag = share >= F.lit(threshold)
     return {
         "discount_share_pct": share,

@@ -126,7 +126,7 @@ def _signed(df: DataFrame) -> dict[str, Column]:
         "discounted_revenue": F.when(discount != 0, net_revenue).otherwise(F.lit(0)).cast(AMOUNT),
         "undiscounted_revenue": F.when(discount == 0, net_revenue).otherwise(F.lit(0)).cast(AMOUNT),
         "gross_profit": gross_profit,
-        "gross_margin_pct": round_ratio(gross_profit * F.lit(100), net_revenue, 3),
+        "gross_margin_pct": round_ratio(gross_profit * F.lit(100), net_revenue, 3, scale=4),
     }
 
 

@@ -63,7 +63,7 @@ def category_year_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         _sum("net_units", cast="bigint"), _sum("net_revenue"), _sum("gross_profit")
     )
     return totals.withColumn(
-        "margin_pct", round_ratio(F.col("gross_profit") * F.lit(100), F.col("net_revenue"), 3)
+        "margin_pct", round_ratio(F.col("gross_profit") * F.lit(100), F.col("net_revenue"), 3, scale=4)
     )
 
 
@@ -95,7 +95,7 @@ def return_rate(fact: DataFrame, key: str) -> DataFrame:
         .agg(sold.alias("sold_units"), returned.alias("returned_units"))
         .withColumn(
             "return_rate",
-            round_ratio(F.col("returned_units"), F.col("sold_units"), 4).cast("decimal(18,4)"),
+            round_ratio(F.col("returned_units"), F.col("sold_units"), 4, scale=0).cast("decimal(18,4)"),
         )
     )
 
@@ -112,7 +112,7 @@ def discount_by_store(fact: DataFrame) -> DataFrame:
     denominator = F.col("discounted_revenue") + F.col("undiscounted_revenue")
     return agg.withColumn(
         "discounted_share",
-        round_ratio(F.col("discounted_revenue"), denominator, 4).cast("decimal(18,4)"),
+        round_ratio(F.col("discounted_revenue"), denominator, 4, scale=4).cast("decimal(18,4)"),
     )
 
 
@@ -240,7 +240,7 @@ def repeat_purchase_by_year(events: DataFrame) -> DataFrame:
         )
         .withColumn(
             "repeat_rate",
-            round_ratio(F.col("repeat_buyers"), F.col("buyers"), 4).cast("decimal(18,4)"),
+            round_ratio(F.col("repeat_buyers"), F.col("buyers"), 4, scale=0).cast("decimal(18,4)"),
         )
     )
 
@@ -366,5 +366,5 @@ def price_outliers(fact: DataFrame, low: float = 0.5, high: float = 1.5) -> Data
         "sku",
         "unit_price",
         "sku_median",
-        round_ratio(F.col("unit_price"), F.col("sku_median"), 4).cast("decimal(18,4)").alias("ratio"),
+        round_ratio(F.col("unit_price"), F.col("sku_median"), 4, scale=4).cast("decimal(18,4)").alias("ratio"),
     )
