@@ -291,9 +291,17 @@ class ProfileParts:
     share one scan of the lines and one shuffle of the order-day rows.
     """
 
-    def __init__(self, days: DataFrame, settings: ProfileSettings = ProfileSettings()):
+    def __init__(
+        self, days: DataFrame, settings: ProfileSettings = ProfileSettings(), materialize: bool = False
+    ):
+        """materialize=True checkpoints the order-day rows to the shared checkpoint folder.
+
+        The parts read those rows through different column subsets, which Spark
+        cannot serve from one shuffle; a checkpoint makes the lines be scanned
+        and combined once, and every part reads the much smaller stored rows.
+        """
         self.settings = settings
-        self.days = days
+        self.days = days = days.checkpoint() if materialize else days
         self.summary = customer_summary(days, settings.anchor_year)
         self.events = orders.purchase_events(days)
         self.sequence, self.event_days = orders.sequenced_events(self.events)

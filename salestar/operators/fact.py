@@ -1,9 +1,9 @@
 """The sales fact: one row per staging line with movement, dates and signed measures.
 
 Every function here is a projection of the staging table, so the whole fact is
-one scan-and-project stage with no shuffle.  Each `add_*` function adds its
-columns to a DataFrame that carries the staging columns; `sales_fact` applies
-them all and keeps the fact's columns.
+one scan-and-project stage with no shuffle.  `with_measures` adds all derived
+columns; the `add_*` functions add one group of them (Catalyst prunes the
+rest), and `sales_fact` keeps the fact's 32 columns.
 
 Sign convention: +1 on a sale, -1 on a return, NULL on a review line, so every
 signed measure is NULL on review lines.  Money stays in exact decimals.
@@ -37,18 +37,6 @@ def sign(ordered: Column, returned: Column) -> Column:
     )
 
 
-def _base(df: DataFrame) -> dict[str, Column]:
-    ordered, returned = F.col("ordered_units"), F.col("returned_units")
-    full_price, price, cost = F.col("full_price"), F.col("price"), F.col("cost")
-    return {
-        "sign": sign(ordered, returned),
-        "quantity": (ordered - returned).cast("int"),
-        "list_price": F.when(full_price.isNull() | (full_price == 0), price).otherwise(full_price),
-        "unit_price": price,
-        "unit_cost": F.coalesce(cost, F.lit(0).cast("decimal(18,4)")),
-    }
-
-
 def add_movement(df: DataFrame) -> DataFrame:
     return df.withColumn("movement", movement(F.col("ordered_units"), F.col("returned_units")))
 
@@ -67,104 +55,123 @@ def add_store_label(df: DataFrame) -> DataFrame:
     return df.withColumn("store_label", text.store_label(F.col("store"), F.col("province")))
 
 
-def add_completeness(df: DataFrame) -> DataFrame:
-    return df.withColumns(
+def with_measures(df: DataFrame) -> DataFrame:
+    """df (with the staging columns) plus every derived fact column.
+
+    The columns are built in stages that refer to the previous stage's
+    columns: sign, quantity and prices first, then the signed amounts, then
+    the discount split, profit and margin.  Catalyst keeps a stage apart when
+    inlining it would repeat non-trivial expressions, so each intermediate is
+    computed once per line instead of once per column that uses it.
+    """
+    ordered, returned = F.col("ordered_units"), F.col("returned_units")
+    full_price, price, cost = F.col("full_price"), F.col("price"), F.col("cost")
+    t, code = F.col("order_ts_text"), F.col("customer_code")
+    base = df.withColumns(
         {
-            "has_customer": F.col("customer_code").isNotNull(),
+            "_sign": sign(ordered, returned),
+            "quantity": (ordered - returned).cast("int"),
+            "list_price": F.when(full_price.isNull() | (full_price == 0), price)
+            .otherwise(full_price)
+            .cast("decimal(18,4)"),
+            "unit_price": price.cast("decimal(18,4)"),
+            "unit_cost": F.coalesce(cost, F.lit(0)).cast("decimal(18,4)"),
+            "order_date": dates.order_date(t),
+            "order_ts": dates.order_timestamp(t),
+            "customer_id": text.customer_id(code),
+            "has_customer": code.isNotNull(),
             "has_store": F.col("store").isNotNull(),
             "has_sku": F.col("sku").isNotNull(),
-            "has_list_price": F.coalesce(F.col("full_price") != 0, F.lit(False)),
-            "has_cost": F.coalesce(F.col("cost") != 0, F.lit(False)),
+            "has_list_price": F.coalesce(full_price != 0, F.lit(False)),
+            "has_cost": F.coalesce(cost != 0, F.lit(False)),
+            "store_label": text.store_label(F.col("store"), F.col("province")),
         }
     )
-
-
-def add_prices(df: DataFrame) -> DataFrame:
-    b = _base(df)
-    return df.withColumns(
+    s, q = F.col("_sign"), F.col("quantity")
+    lp, up, uc = F.col("list_price"), F.col("unit_price"), F.col("unit_cost")
+    signed = base.withColumns(
+        {
+            "movement": F.when(s == 1, F.lit(SALE)).when(s == -1, F.lit(RETURN)).otherwise(F.lit(REVIEW)),
+            "_signed_q": s * q,
+            "line_value": (q * price).cast(AMOUNT),
+            "return_units": F.when(s == 1, F.lit(0)).when(s == -1, q).cast("int"),
+            "return_value": F.when(s == 1, F.lit(0)).when(s == -1, q * up).cast(AMOUNT),
+        }
+    )
+    sq = F.col("_signed_q")
+    amounts = signed.withColumns(
         {
-            "list_price": b["list_price"].cast("decimal(18,4)"),
-            "unit_price": b["unit_price"].cast("decimal(18,4)"),
-            "unit_cost": b["unit_cost"].cast("decimal(18,4)"),
+            "net_units": sq.cast("int"),
+            "net_revenue": (sq * up).cast(AMOUNT),
+            "gross_revenue": (sq * lp).cast(AMOUNT),
+            "cogs": (sq * uc).cast(AMOUNT),
+            "discount": F.when(s.isNotNull() & (lp > up), sq * (lp - up))
+            .when(s.isNotNull() & (lp <= up), F.lit(0))
+            .cast(AMOUNT),
+            "surcharge": F.when(s.isNotNull() & (up > lp), sq * (up - lp))
+            .when(s.isNotNull() & (up <= lp), F.lit(0))
+            .cast(AMOUNT),
         }
     )
+    net, disc = F.col("net_revenue"), F.col("discount")
+    split = amounts.withColumns(
+        {
+            "has_discount": F.coalesce(disc != 0, F.lit(False)),
+            "discounted_revenue": F.when(disc != 0, net).otherwise(F.lit(0)).cast(AMOUNT),
+            "undiscounted_revenue": F.when(disc == 0, net).otherwise(F.lit(0)).cast(AMOUNT),
+            "gross_profit": (net - F.col("cogs")).cast(AMOUNT),
+        }
+    )
+    margin = round_ratio(F.col("gross_profit") * F.lit(100), net, 3, scale=4)
+    return split.withColumn("gross_margin_pct", margin).drop("_sign", "_signed_q")
 
 
-def add_quantity(df: DataFrame) -> DataFrame:
-    b = _base(df)
-    return df.withColumns(
-        {"quantity": b["quantity"], "line_value": (b["quantity"] * F.col("price")).cast(AMOUNT)}
-    )
+def _add(df: DataFrame, *names: str) -> DataFrame:
+    return with_measures(df).select(*df.columns, *names)
 
 
-def _signed(df: DataFrame) -> dict[str, Column]:
-    """All signed measures as expressions over the staging columns."""
-    b = _base(df)
-    s, q = b["sign"], b["quantity"]
-    lp, up, uc = b["list_price"], b["unit_price"], b["unit_cost"]
-    signed_q = s * q
-    net_revenue = (signed_q * up).cast(AMOUNT)
-    discount = F.when(s.isNotNull() & (lp > up), signed_q * (lp - up)).when(
-        s.isNotNull() & (lp <= up), F.lit(0)
-    )
-    surcharge = F.when(s.isNotNull() & (up > lp), signed_q * (up - lp)).when(
-        s.isNotNull() & (up <= lp), F.lit(0)
-    )
-    cogs = (signed_q * uc).cast(AMOUNT)
-    discount = discount.cast(AMOUNT)
-    gross_profit = (net_revenue - cogs).cast(AMOUNT)
-    return {
-        "net_units": signed_q.cast("int"),
-        "net_revenue": net_revenue,
-        "gross_revenue": (signed_q * lp).cast(AMOUNT),
-        "return_units": F.when(s == 1, F.lit(0)).when(s == -1, q).cast("int"),
-        "return_value": F.when(s == 1, F.lit(0)).when(s == -1, q * up).cast(AMOUNT),
-        "discount": discount,
-        "surcharge": surcharge.cast(AMOUNT),
-        "cogs": cogs,
-        "has_discount": F.coalesce(discount != 0, F.lit(False)),
-        "discounted_revenue": F.when(discount != 0, net_revenue).otherwise(F.lit(0)).cast(AMOUNT),
-        "undiscounted_revenue": F.when(discount == 0, net_revenue).otherwise(F.lit(0)).cast(AMOUNT),
-        "gross_profit": gross_profit,
-        "gross_margin_pct": round_ratio(gross_profit * F.lit(100), net_revenue, 3, scale=4),
-    }
-
-
-def _add(df: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    exprs = _signed(df)
-    return df.withColumns({n: exprs[n] for n in names})
+def add_completeness(df: DataFrame) -> DataFrame:
+    return _add(df, "has_customer", "has_store", "has_sku", "has_list_price", "has_cost")
+
+
+def add_prices(df: DataFrame) -> DataFrame:
+    return _add(df, "list_price", "unit_price", "unit_cost")
+
+
+def add_quantity(df: DataFrame) -> DataFrame:
+    return _add(df, "quantity", "line_value")
 
 
 def add_signed_units(df: DataFrame) -> DataFrame:
-    return _add(df, ("net_units",))
+    return _add(df, "net_units")
 
 
 def add_signed_revenue(df: DataFrame) -> DataFrame:
-    return _add(df, ("net_revenue", "gross_revenue"))
+    return _add(df, "net_revenue", "gross_revenue")
 
 
 def add_return_measures(df: DataFrame) -> DataFrame:
-    return _add(df, ("return_units", "return_value"))
+    return _add(df, "return_units", "return_value")
 
 
 def add_discount(df: DataFrame) -> DataFrame:
-    return _add(df, ("discount",))
+    return _add(df, "discount")
 
 
 def add_surcharge(df: DataFrame) -> DataFrame:
-    return _add(df, ("surcharge",))
+    return _add(df, "surcharge")
 
 
 def add_cogs(df: DataFrame) -> DataFrame:
-    return _add(df, ("cogs",))
+    return _add(df, "cogs")
 
 
 def add_discount_split(df: DataFrame) -> DataFrame:
-    return _add(df, ("has_discount", "discounted_revenue", "undiscounted_revenue"))
+    return _add(df, "has_discount", "discounted_revenue", "undiscounted_revenue")
 
 
 def add_margin(df: DataFrame) -> DataFrame:
-    return _add(df, ("gross_profit", "gross_margin_pct"))
+    return _add(df, "gross_profit", "gross_margin_pct")
 
 
 FACT_COLUMNS = (
@@ -183,11 +190,4 @@ def sales_fact(staging: DataFrame) -> DataFrame:
     Province and category are not output; the product dimension carries the
     category.  Text is compared as stored.
     """
-    df = staging
-    for step in (
-        add_movement, add_order_dates, add_customer, add_store_label, add_completeness,
-        add_quantity, add_signed_units, add_signed_revenue, add_return_measures, add_discount,
-        add_surcharge, add_cogs, add_discount_split, add_margin, add_prices,
-    ):
-        df = step(df)
-    return df.select(*FACT_COLUMNS)
+    return with_measures(staging).select(*FACT_COLUMNS)

@@ -118,15 +118,16 @@ def order_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_parts(
-    spark: SparkSession, folder: str, settings: ProfileSettings = ProfileSettings()
+    spark: SparkSession, folder: str, settings: ProfileSettings = ProfileSettings(), materialize: bool = False
 ) -> customers.ProfileParts:
-    return customers.ProfileParts(order_days(spark, folder), settings)
+    return customers.ProfileParts(order_days(spark, folder), settings, materialize)
 
 
 def customer_profile(
     spark: SparkSession, folder: str, settings: ProfileSettings = ProfileSettings()
 ) -> DataFrame:
-    return profile_parts(spark, folder, settings).profile()
+    """The full profile; the order-day rows are checkpointed once and shared by all its parts."""
+    return profile_parts(spark, folder, settings, materialize=True).profile()
 
 
 def build_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def build_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    parts = profile_parts(spark, folder)
+    parts = profile_parts(spark, folder, materialize=True)
     dim = customers.dim_customer(parts.days, parts.profile())
     return write_table(dim, new_table_path(spark, "dim_customer"))
 
