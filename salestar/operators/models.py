@@ -202,97 +202,99 @@ def return_propensity(fact: DataFrame) -> DataFrame:
 
 # Category imputation.
 
-def sku_features(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Per SKU: price level, reach, and the categories of products bought with it.
+def canonical_category(category: F.Column) -> F.Column:
+    """Category text reduced to its class: text before ' / ', trimmed and lower-cased."""
+    return F.lower(F.trim(F.split(category, " / ").getItem(0)))
 
-    Co-purchases are counted per order and category first, so an order adds at
-    most one row per category it contains, never one row per pair of lines.
+
+def sku_classes(fact_lines: DataFrame) -> DataFrame:
+    """Per SKU with any category: its most frequent canonical category (ties: greatest)."""
+    counted = (
+        fact_lines.filter(F.col("sku").isNotNull() & F.col("category").isNotNull())
+        .groupBy("sku", canonical_category(F.col("category")).alias("klass"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counted.groupBy("sku").agg(F.max_by("klass", F.struct("n", "klass")).alias("klass"))
+
+
+def sku_features(lines: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per SKU: price level, discount rate, store reach, and the class mix of co-purchased SKUs.
+
+    Co-purchases are counted per order and class first, so an order adds at
+    most one row per class it contains, never one row per pair of lines; the
+    SKU's own lines are taken out of its order's counts.
     """
-    lines = fact.filter(F.col("sku").isNotNull())
-    known = products.filter(F.col("category") != F.lit(UNKNOWN)).select("sku", "category")
-    price = lines.filter(F.col("unit_price") > 0).groupBy("sku").agg(
+    keyed = lines.filter(F.col("sku").isNotNull())
+    price = keyed.filter(F.col("unit_price") > 0).groupBy("sku").agg(
         F.expr("percentile_approx(unit_price, 0.5, 1000)").cast("double").alias("median_price"),
         F.avg(F.col("has_discount").cast("double")).alias("discount_rate"),
         F.count_distinct("store_label").alias("stores"),
         F.count(F.lit(1)).alias("lines"),
     )
-    order_categories = (
-        lines.filter(F.col("order_id").isNotNull())
-        .select("order_id", "sku")
-        .distinct()
-        .join(known, "sku")
-        .groupBy("order_id", "category")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    sku_orders = lines.filter(F.col("order_id").isNotNull()).select("order_id", "sku").distinct()
+    sku_orders = keyed.filter(F.col("order_id").isNotNull()).select("order_id", "sku").distinct()
+    with_class = sku_orders.join(classes, "sku")
+    order_mix = with_class.groupBy("order_id", "klass").agg(F.count(F.lit(1)).alias("n"))
+    own = with_class.select("order_id", "sku", F.col("klass").alias("own_klass"))
     co = (
-        sku_orders.join(order_categories, "order_id")
-        .groupBy("sku", "category")
-        .agg(F.sum("n").alias("n"))
+        sku_orders.join(order_mix, "order_id")
+        .join(own, ["order_id", "sku"], "left")
+        .withColumn("n", F.col("n") - F.when(F.col("klass") == F.col("own_klass"), 1).otherwise(0))
+        .filter(F.col("n") > 0)
+        .groupBy("sku")
+        .pivot("klass")
+        .agg(F.sum("n"))
     )
-    co_share = co.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("sku")))
-    top_co = co_share.groupBy("sku").agg(F.max_by("category", F.struct("share", "category")).alias("co_category"))
-    return price.join(top_co, "sku", "left")
+    return price.join(co, "sku", "left").na.fill(0)
 
 
-def category_imputation(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Predict a category for SKUs whose lines never carry one.
-
-    A random forest learns category from median price, discount rate, store
-    reach, line count and the most frequent co-purchased category, on SKUs with
-    a known category (one in five held out to measure accuracy).
-    """
-    feats = sku_features(fact, products).join(products.select("sku", "category"), "sku", "inner")
-    feats = feats.withColumn("co_category", F.coalesce(F.col("co_category"), F.lit(UNKNOWN)))
-    labelled = feats.filter(F.col("category") != F.lit(UNKNOWN)).withColumn("in_holdout", _hash_holdout(F.col("sku")))
-    label_index = StringIndexer(inputCol="category", outputCol="target", handleInvalid="keep").fit(labelled)
-    co_index = StringIndexer(inputCol="co_category", outputCol="co_index", handleInvalid="keep").fit(feats)
-    assembler = VectorAssembler(
-        inputCols=["f_price", "f_discount", "f_stores", "f_lines", "co_index"], outputCol="features"
+def _category_model(feats: DataFrame, labelled: DataFrame):
+    mix = [c for c in feats.columns if c not in ("sku", "median_price", "discount_rate", "stores", "lines")]
+    total = sum((F.col(f"`{c}`") for c in mix), F.lit(0.0)) if mix else F.lit(0.0)
+    prepared = feats.select(
+        "sku",
+        _log1p(F.col("median_price")).alias("f_price"),
+        F.col("discount_rate").alias("f_discount"),
+        _log1p(F.col("stores")).alias("f_stores"),
+        _log1p(F.col("lines")).alias("f_lines"),
+        *[F.when(total > 0, F.col(f"`{c}`") / total).otherwise(F.lit(0.0)).alias(f"mix_{i}") for i, c in enumerate(mix)],
     )
-
-    def prepare(df: DataFrame) -> DataFrame:
-        out = df.select(
-            "*",
-            _log1p(F.col("median_price")).alias("f_price"),
-            F.coalesce(F.col("discount_rate"), F.lit(0.0)).alias("f_discount"),
-            _log1p(F.col("stores")).alias("f_stores"),
-            _log1p(F.col("lines")).alias("f_lines"),
-        )
-        return assembler.transform(co_index.transform(out))
-
-    train = prepare(label_index.transform(labelled.filter(~F.col("in_holdout"))))
+    columns = [c for c in prepared.columns if c != "sku"]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    indexer = StringIndexer(inputCol="klass", outputCol="target").fit(labelled)
+    train = indexer.transform(assembler.transform(prepared.join(labelled, "sku")))
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="target", numTrees=50, maxDepth=8, seed=SEED, maxBins=64
+        featuresCol="features", labelCol="target", numTrees=100, maxDepth=10, seed=SEED
     ).fit(train)
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=label_index.labels)
-    targets = feats.filter(F.col("category") == F.lit(UNKNOWN)).withColumn("in_holdout", F.lit(False))
-    scored = to_label.transform(forest.transform(prepare(targets)))
-    return scored.select(
-        "sku",
-        "predicted_category",
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-        "median_price",
-        "co_category",
-    )
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    return lambda df: to_label.transform(forest.transform(assembler.transform(df.join(prepared, "sku"))))
+
 
+def category_imputation(lines: DataFrame, staging: DataFrame) -> DataFrame:
+    """Predict a category class for SKUs whose lines never carry a category.
 
-def category_holdout_accuracy(fact: DataFrame, products: DataFrame) -> float:
-    """Share of held-out SKUs with a known category that the same model predicts right."""
-    feats = sku_features(fact, products).join(products.select("sku", "category"), "sku", "inner")
-    feats = feats.withColumn("co_category", F.coalesce(F.col("co_category"), F.lit(UNKNOWN)))
-    labelled = feats.filter(F.col("category") != F.lit(UNKNOWN)).withColumn("in_holdout", _hash_holdout(F.col("sku")))
-    masked_products = products.join(
-        labelled.filter("in_holdout").select("sku"), "sku", "left_anti"
-    ).unionByName(
-        labelled.filter("in_holdout").select("sku", F.lit(UNKNOWN).alias("category"), F.lit(1).alias("product_count"))
+    lines are fact lines (sku, order_id, unit_price, has_discount, store_label);
+    staging gives each line's category.  A random forest learns the SKU's
+    usual category class from price level, discount rate, store reach and
+    the classes of products bought in the same orders.
+    """
+    classes = sku_classes(staging)
+    feats = sku_features(lines, classes)
+    predict = _category_model(feats, classes)
+    targets = lines.filter(F.col("sku").isNotNull()).select("sku").distinct().join(classes, "sku", "left_anti")
+    return predict(targets).select(
+        "sku", "predicted_category", F.array_max(vector_to_array("probability")).alias("confidence")
     )
-    predicted = category_imputation(fact, masked_products)
-    truth = labelled.filter("in_holdout").select("sku", "category")
-    row = truth.join(predicted, "sku").agg(
-        F.avg((F.col("category") == F.col("predicted_category")).cast("double")).alias("acc")
-    ).first()
-    return float(row["acc"] or 0.0)
+
+
+def category_holdout_accuracy(lines: DataFrame, staging: DataFrame, buckets: int = 5) -> float:
+    """Accuracy on SKUs whose category is hidden from training (one in `buckets`, by hash)."""
+    classes = sku_classes(staging).withColumn("in_holdout", _hash_holdout(F.col("sku"), buckets))
+    train = classes.filter(~F.col("in_holdout")).drop("in_holdout")
+    feats = sku_features(lines, train)
+    predict = _category_model(feats, train)
+    truth = classes.filter("in_holdout").select("sku", "klass")
+    row = predict(truth).agg(F.avg((F.col("klass") == F.col("predicted_category")).cast("double"))).first()
+    return float(row[0] or 0.0)
 
 
 # Monthly revenue forecast.

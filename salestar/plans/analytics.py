@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salestar.config import DEFAULT_ANCHOR_YEAR
-from salestar.operators import approx, dimensions, fact, graph, models, reports
+from salestar.operators import approx, fact, graph, models, reports
 from salestar.plans import star
 from salestar.sources.tables import read_staging
 
@@ -42,7 +42,7 @@ def return_propensity(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_imputation(spark: SparkSession, folder: str) -> DataFrame:
     staging = read_staging(spark, folder)
-    return models.category_imputation(fact.sales_fact(staging), dimensions.dim_product(staging))
+    return models.category_imputation(fact.sales_fact(staging), staging)
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
