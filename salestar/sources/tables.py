@@ -7,9 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from salestar.schema import FEED_SCHEMA, STAGING_SCHEMA
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan cannot split the input.
+
+    A table stored as a few large row groups is read by as few tasks, and every
+    per-line projection before the first shuffle would run on them alone.  In
+    that case the rows are dealt round-robin to as many partitions as the
+    cluster has cores; a scan that already yields that many splits is left as is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table named `name` inside `folder` (file `name.parquet`)."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
