@@ -46,7 +46,7 @@ def assign_line_ids(spark: SparkSession, folder: str) -> DataFrame:
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected rows with their reason, written to the quarantine folder."""
     rejected = cells.validate_workbooks(read_sheet_rows(spark, folder))
-    return storage.write_table(rejected, f"{warehouse(spark, folder)}/quarantine/validation")
+    return storage.write_table(rejected, storage.new_table_path(spark, "quarantine"))
 
 
 def load_workbooks(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ could not share a machine-local folder.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,12 @@ def new_table_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write df as Parquet at path and return the table read back from there.
+    """Write df as Parquet at a new path and return the table read back from there.
 
-    Reading back cuts the lineage: later steps start from the stored rows.
+    Reading back cuts the lineage: later steps start from the stored rows.  An
+    existing path is never replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -50,25 +52,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small text file, replacing it by rename so readers see old or new."""
+def _write_file(spark: SparkSession, path: str, content: str) -> None:
+    """Create a new small file at path; it appears whole, by rename from a hidden temporary."""
     fs, p, jvm = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    parent = p.getParent()
+    tmp = jvm.org.apache.hadoop.fs.Path(parent, f"_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"could not publish {path}")
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _read_file(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return None
     stream = fs.open(p)
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -82,6 +81,40 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, content: str) -> None:
+    """Publish a new value of the small text record at path.
+
+    Every value is a new file in the folder `path`, named so that names sort
+    by publication time; nothing earlier is rewritten or removed, and readers
+    see the newest complete value.
+    """
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    fs, p, _ = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+    _write_file(spark, f"{path}/{name}", content)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The newest value published at path with write_text, or None."""
+    values = [n for n in list_children(spark, path) if not n.startswith("_")]
+    if not values:
+        return None
+    return _read_file(spark, f"{path}/{values[-1]}")
+
+
+def committed(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt folder under folder that Spark committed (has _SUCCESS), if any."""
+    for attempt in list_children(spark, folder):
+        path = f"{folder}/{attempt}"
+        if not attempt.startswith("_") and exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    return f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, p, _ = _jvm_fs(spark, path)
     if not fs.exists(p):

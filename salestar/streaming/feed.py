@@ -2,9 +2,10 @@
 
 The feed is a folder of Parquet files read with the file stream source, so a
 restarted query resumes from its checkpoint.  Sinks are idempotent per
-micro-batch: `foreachBatch` writers overwrite the folder of their batch id, so
-a batch replayed after a failure replaces its own output instead of adding to
-it, and file sinks keep Spark's exactly-once commit log.
+micro-batch: a `foreachBatch` writer writes its batch into an attempt folder
+under the batch id and skips a batch that already has a committed attempt, and
+readers take one committed attempt per batch, so a batch replayed after a
+failure is counted once.  File sinks keep Spark's exactly-once commit log.
 
 Upserts and deletes per line are kept merge-on-read: every batch appends its
 newest change per line to a changelog; the current table is the latest change
@@ -21,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salestar.config import SALE
 from salestar.operators import fact
+from salestar.plans import storage
 from salestar.schema import FEED_SCHEMA, STAGING_COLUMNS
 
 
@@ -46,11 +48,28 @@ def _latest(df: DataFrame, key: str, order: Column) -> DataFrame:
 
 def _batch_writer(path: str, transform):
     def write(batch: DataFrame, batch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        if storage.committed(batch.sparkSession, folder) is None:
+            transform(batch).write.mode("errorifexists").parquet(storage.new_attempt(folder))
 
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of one committed attempt per batch under path, with their batch_id."""
+    attempts = []
+    for name in storage.list_children(spark, path):
+        if name.startswith("batch_id="):
+            done = storage.committed(spark, f"{path}/{name}")
+            if done:
+                attempts.append(done)
+    if not attempts:
+        raise FileNotFoundError(f"no committed batches under {path}")
+    df = spark.read.parquet(*attempts)
+    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
+    return df.withColumn("batch_id", batch_id)
+
+
 # Sales fact maintained from the feed.
 
 def _fact_changes(batch: DataFrame) -> DataFrame:
@@ -68,7 +87,7 @@ def run_sales_fact_stream(spark: SparkSession, feed_folder: str, table: str, pat
 
 def current_sales_fact(spark: SparkSession, table: str) -> DataFrame:
     """The fact as of the last committed batch: latest change per line, deletes removed."""
-    log = spark.read.parquet(f"{table}/changelog").drop("batch_id")
+    log = read_batches(spark, f"{table}/changelog").drop("batch_id")
     latest = _latest(log, "line_id", F.struct("arrived_at", "feed_id"))
     return latest.filter(F.col("op") == F.lit("upsert")).select(*fact.FACT_COLUMNS, "feed_id")
 
@@ -97,7 +116,7 @@ def run_daily_store_revenue_stream(
 
 
 def daily_store_revenue(spark: SparkSession, table: str) -> DataFrame:
-    log = spark.read.parquet(f"{table}/changelog").drop("batch_id")
+    log = read_batches(spark, f"{table}/changelog").drop("batch_id")
     latest = _latest(log, "line_id", F.struct("arrived_at", "feed_id"))
     return (
         latest.filter(F.col("op") == F.lit("upsert"))
@@ -189,7 +208,7 @@ def run_first_purchase_stream(spark: SparkSession, feed_folder: str, table: str,
 
 def customer_first_purchase(spark: SparkSession, table: str) -> DataFrame:
     """Each customer's row from the last batch that updated it."""
-    updates = spark.read.parquet(f"{table}/updates")
+    updates = read_batches(spark, f"{table}/updates")
     return _latest(updates, "customer_id", F.col("batch_id")).select(
         "customer_id", "first_sale_date", "first_arrived_at", "changes"
     )

@@ -145,7 +145,7 @@ def test_incremental_load_restart_appends_once(spark, sf001):
     max_id = read_staging(spark, sf001).agg(F.max("line_id")).first()[0]
     ids = sorted(r["line_id"] for r in first)
     assert ids == list(range(max_id + 1, max_id + 1 + len(ids)))
-    mark = storage.read_text(spark, f"{target}/_MARK")
+    mark = storage.read_text(spark, f"{target}/_MARKS")
     files = read_sheet_files(spark, sf001).filter(F.col("modified_at") > F.lit("2024-07-01 00:00:00").cast("timestamp_ntz"))
     assert mark is not None and mark <= str(files.agg(F.max("modified_at")).first()[0])
 
@@ -194,7 +194,7 @@ def test_fact_stream_survives_restart(spark, sf001):
     feed_streams.run_sales_fact_stream(spark, f"{incoming}/part-a", table)
     final = feed_streams.current_sales_fact(spark, table)
     assert final.count() == final.select("line_id").distinct().count()
-    assert spark.read.parquet(f"{table}/changelog").select("batch_id").distinct().count() == 2
+    assert feed_streams.read_batches(spark, f"{table}/changelog").select("batch_id").distinct().count() == 2
     batch_table = tempfile.mkdtemp(prefix="stream-") + "/fact"
     all_feed = tempfile.mkdtemp(prefix="feed-")
     feed_rows.coalesce(1).write.parquet(f"{all_feed}/all")
