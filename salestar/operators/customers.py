@@ -311,6 +311,25 @@ class ProfileParts:
         self.order_status = order_discount_status(days)
         self.discount_counts = discount_order_counts(self.order_status)
 
+    def segments(self) -> DataFrame:
+        """Profile columns that come from the per-customer summary alone.
+
+        customer_id, customer_count, totals, yearly revenue, order_count,
+        activity, lifecycle flags and segment: the same rows and values as the
+        full profile, without the joins that add gaps, retention and discounts.
+        """
+        return (
+            self.summary.withColumn("customer_count", F.lit(1))
+            .withColumns(activity_columns())
+            .withColumns(lifecycle_columns())
+            .withColumn("segment", segment_column())
+            .drop("first_seen", "last_seen")
+        )
+
+    def retention_by_first_date(self) -> DataFrame:
+        """first_date and retention flags for every customer with lines of a known customer."""
+        return self.first_last.select("customer_id", "first_date").join(self.retention, "customer_id", "left")
+
     def profile(self) -> DataFrame:
         s = self.settings
         retention_defaults = {

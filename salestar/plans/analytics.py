@@ -31,9 +31,10 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_propensity(spark: SparkSession, folder: str, anchor_year: int = DEFAULT_ANCHOR_YEAR) -> DataFrame:
-    return models.churn_propensity(
-        star.sales_fact(spark, folder), star.customer_profile(spark, folder), anchor_year
-    )
+    from salestar.config import ProfileSettings
+
+    parts = star.profile_parts(spark, folder, ProfileSettings(anchor_year=anchor_year))
+    return models.churn_propensity(star.sales_fact(spark, folder), parts.segments(), anchor_year)
 
 
 def return_propensity(spark: SparkSession, folder: str) -> DataFrame:

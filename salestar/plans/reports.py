@@ -13,13 +13,19 @@ from salestar.sources.tables import read_staging
 
 
 def segment_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers, active customers and net revenue per lifecycle segment."""
-    return reports.segment_counts(star.customer_profile(spark, folder))
+    """Customers, active customers and net revenue per lifecycle segment.
+
+    Only the summary part of the profile is needed: the segment, activity and
+    revenue columns are the profile's own, without its gap, retention and
+    discount joins.
+    """
+    return reports.segment_counts(star.profile_parts(spark, folder).segments())
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     settings = ProfileSettings()
-    return reports.retention_cohorts(star.customer_profile(spark, folder, settings), settings.horizons)
+    parts = star.profile_parts(spark, folder, settings)
+    return reports.retention_cohorts(parts.retention_by_first_date(), settings.horizons)
 
 
 def store_year_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +80,7 @@ def shared_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_customers_by_revenue(star.customer_profile(spark, folder))
+    return reports.top_customers_by_revenue(star.profile_parts(spark, folder).segments())
 
 
 def top_skus_by_margin_per_category(spark: SparkSession, folder: str) -> DataFrame:
