@@ -15,6 +15,7 @@ from salestar import config
 from salestar.config import ProfileSettings
 from salestar.functions.numbers import round_ratio
 from salestar.operators import orders
+from salestar.plans import storage
 
 YEAR_SUFFIXES = ("y0", "y1", "y2")
 
@@ -294,14 +295,19 @@ class ProfileParts:
     def __init__(
         self, days: DataFrame, settings: ProfileSettings = ProfileSettings(), materialize: bool = False
     ):
-        """materialize=True checkpoints the order-day rows to the shared checkpoint folder.
+        """materialize=True stores the order-day rows as a Parquet table in the shared work folder.
 
         The parts read those rows through different column subsets, which Spark
-        cannot serve from one shuffle; a checkpoint makes the lines be scanned
-        and combined once, and every part reads the much smaller stored rows.
+        cannot serve from one shuffle; storing them makes the lines be scanned
+        and combined once, and every part reads only the stored columns it
+        needs.  Reading the table back also cuts the lineage, so a lost
+        executor recomputes from the stored rows, not from the lines.
         """
         self.settings = settings
-        self.days = days = days.checkpoint() if materialize else days
+        if materialize:
+            spark = days.sparkSession
+            days = storage.write_table(days, storage.new_table_path(spark, "order_days"))
+        self.days = days
         self.summary = customer_summary(days, settings.anchor_year)
         self.events = orders.purchase_events(days)
         self.sequence, self.event_days = orders.sequenced_events(self.events)

@@ -41,6 +41,8 @@ def test_purchase_sequence_never_windows_a_whole_customer_over_events(spark, sf0
         assert re.match(r"customer_id#\d+, day_no#\d+", spec), spec
 
 
-def test_profile_reads_order_lines_once(spark, sf001):
-    profile = star.customer_profile(spark, sf001)
-    assert len(re.findall(r"FileScan parquet", physical(profile))) == 0
+def test_profile_reads_the_stored_order_days_not_the_lines(spark, sf001):
+    plan = physical(star.customer_profile(spark, sf001))
+    locations = re.findall(r"FileScan parquet.*?Location: \w+\[([^\]]*)\]", plan)
+    assert locations
+    assert all("order_days" in loc and "order_lines" not in loc for loc in locations)
