@@ -43,6 +43,6 @@ def test_purchase_sequence_never_windows_a_whole_customer_over_events(spark, sf0
 
 def test_profile_reads_the_stored_order_days_not_the_lines(spark, sf001):
     plan = physical(star.customer_profile(spark, sf001))
-    locations = re.findall(r"FileScan parquet.*?Location: \w+\[([^\]]*)\]", plan)
+    locations = re.findall(r"FileScan parquet.*?Location: [^\[]*\[([^\],]*)", plan)
     assert locations
     assert all("order_days" in loc and "order_lines" not in loc for loc in locations)
