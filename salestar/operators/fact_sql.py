@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales fact, used to test `fact.sales_fact`.
+"""Cross-check SQL (DuckDB dialect) for the sales fact, used to test `fact.sales_fact`.
 
 Written over a view `order_lines` with the staging columns.  Exact ratios use
 integer arithmetic on unscaled decimals, the same rule as the Spark code states.
@@ -76,6 +76,6 @@ FROM p
 
 
 def fact_columns_sql(*columns: str) -> str:
-    """SQL selecting line_id and some fact columns from the reference fact."""
+    """SQL selecting line_id and some fact columns from the SQL fact."""
     cols = ", ".join(("line_id",) + columns)
     return f"WITH sales_fact AS ({SALES_FACT_SQL}) SELECT {cols} FROM sales_fact"

@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the reports, used by the tests.
+"""Cross-check SQL (DuckDB dialect) for the reports, used by the tests.
 
 Each constant is a full query over the views order_lines (and the CTEs of the
-reference fact and profile).  Exact ratios are integer arithmetic on unscaled
+SQL fact and profile).  Exact ratios are integer arithmetic on unscaled
 decimals, rounded once half away from zero.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the loading jobs whose result SQL can state.
+"""Cross-check SQL (DuckDB dialect) for the loading jobs whose result SQL can state.
 
 Over the views sheet_rows, order_lines and line_feed.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the feed streams, over the view line_feed."""
+"""Cross-check SQL (DuckDB dialect) for the final state of the feed streams, over the view line_feed."""
 
 from salestar.operators.fact_sql import SALES_FACT_SQL
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark result with cross-check SQL run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import decimal

@@ -83,6 +83,7 @@ def test_store_folding(spark):
     ]
     staging = staging_from(spark, rows)
     assert dimensions.dim_store(staging).count() == 3
+    assert dimensions.dim_store(staging, collation="UNICODE_CI_AI").count() == 2
     assert dimensions.dim_store_folded(staging).count() == 2
     variants = dimensions.store_name_variants(staging).collect()
     assert len(variants) == 1
