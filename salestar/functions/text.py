@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salestar.config import UNKNOWN
+from salestar.functions.shipping import by_value
+
+by_value(__name__)
 
 
 def customer_id(code: Column) -> Column:

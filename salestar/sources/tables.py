@@ -15,10 +15,12 @@ def spread(df: DataFrame) -> DataFrame:
     that case the rows are dealt round-robin to as many partitions as the
     cluster has cores; a scan that already yields that many splits is left as is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

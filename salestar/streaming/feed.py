@@ -24,6 +24,9 @@ from salestar.config import SALE
 from salestar.operators import fact
 from salestar.plans import storage
 from salestar.schema import FEED_SCHEMA, STAGING_COLUMNS
+from salestar.functions.shipping import by_value
+
+by_value(__name__)
 
 
 def feed_stream(
@@ -155,7 +158,10 @@ def change_signature() -> Column:
 
 def _drop_repeats(key, frames, state):
     """Per line_id: keep changes whose predecessor differs in op or values."""
-    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["arrived_at", "feed_id"])
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return
+    pdf = pd.concat(parts, ignore_index=True).sort_values(["arrived_at", "feed_id"])
     previous = state.get[0] if state.exists else None
     keep = []
     for sig in pdf["signature"]:
