@@ -368,3 +368,17 @@ def price_outliers(fact: DataFrame, low: float = 0.5, high: float = 1.5) -> Data
         "sku_median",
         round_ratio(F.col("unit_price"), F.col("sku_median"), 4, scale=4).cast("decimal(18,4)").alias("ratio"),
     )
+
+
+def segment_by_first_store(profile: DataFrame) -> DataFrame:
+    """Known customers and their net revenue per store of first purchase and lifecycle segment.
+
+    Shows which points of sale bring customers who come back (recurring,
+    reactivated) and which bring customers who are lost.  profile holds the
+    known customers with their first_store_label; a first line without a store
+    label counts under a NULL label.
+    """
+    return profile.groupBy("first_store_label", "segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        _sum("total_net_revenue"),
+    )

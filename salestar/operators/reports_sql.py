@@ -251,3 +251,9 @@ SELECT s.line_id, s.sku, s.unit_price, CAST(m.sku_median AS DECIMAL(18,4)) AS sk
   CAST({_ratio(_money_units("s.unit_price"), _money_units("m.sku_median"), 4)} AS DECIMAL(18,4)) AS ratio
 FROM s JOIN medians m ON m.sku = s.sku
 WHERE s.unit_price < m.sku_median * 0.5 OR s.unit_price > m.sku_median * 1.5"""
+
+SEGMENT_BY_FIRST_STORE_SQL = with_profile("""
+SELECT p.first_store_label, p.segment, count(*) AS customers,
+  CAST(sum(p.total_net_revenue) AS DECIMAL(38,4)) AS total_net_revenue
+FROM profile p JOIN first_last f ON f.customer_id = p.customer_id
+GROUP BY 1, 2""")

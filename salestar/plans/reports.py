@@ -114,3 +114,10 @@ def segment_by_anchor_year(spark: SparkSession, folder: str) -> DataFrame:
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return customers.segment_transitions(star.order_days(spark, folder), 2023, 2024)
 
+
+
+def segment_by_first_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and net revenue per store of first purchase and lifecycle segment."""
+    parts = star.profile_parts(spark, folder)
+    first = parts.first_last.select("customer_id", "first_date", "first_store_label")
+    return reports.segment_by_first_store(parts.segments().join(first, "customer_id", "inner"))
