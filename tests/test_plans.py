@@ -8,6 +8,15 @@ from salestar.plans import reports, star
 from salestar.sources.tables import read_staging
 
 
+import pytest
+
+
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    # Cached results of other tests would replace the scans these plans check.
+    spark.catalog.clearCache()
+
+
 def physical(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
