@@ -2,15 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from salestar.plans import reports, star
 from salestar.sources.tables import read_staging
 
 
-import pytest
-
-
 @pytest.fixture(autouse=True)
 def no_cached_tables(spark):
     # Cached results of other tests would replace the scans these plans check.
