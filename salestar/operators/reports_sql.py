@@ -257,3 +257,16 @@ SELECT p.first_store_label, p.segment, count(*) AS customers,
   CAST(sum(p.total_net_revenue) AS DECIMAL(38,4)) AS total_net_revenue
 FROM profile p JOIN first_last f ON f.customer_id = p.customer_id
 GROUP BY 1, 2""")
+
+SHARED_ORDER_CUSTOMER_GROUPS_SQL = f"""
+WITH RECURSIVE sales_fact AS ({SALES_FACT_SQL}),
+p AS (SELECT DISTINCT order_id, customer_id FROM sales_fact WHERE has_customer AND order_id IS NOT NULL),
+shared AS (SELECT order_id FROM p GROUP BY order_id HAVING count(*) >= 2),
+e AS (
+  SELECT a.customer_id AS x, b.customer_id AS y
+  FROM p a JOIN p b ON a.order_id = b.order_id
+  WHERE a.order_id IN (SELECT order_id FROM shared)
+),
+reach(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM reach r JOIN e ON e.x = r.y),
+g AS (SELECT x AS customer_id, min(y) AS group_id FROM reach GROUP BY x)
+SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
