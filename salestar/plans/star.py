@@ -8,12 +8,13 @@ work folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salestar.config import ProfileSettings
 from salestar.operators import customers, dimensions, fact, orders
+from salestar.plans import publish
+from salestar.plans.loading import warehouse
 from salestar.plans.storage import new_table_path, write_table
-from salestar.sources.tables import read_staging
+from salestar.sources.tables import read_sheet_rows, read_staging
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,42 +223,22 @@ def sku_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.sku_category_conflicts(read_staging(spark, folder))
 
 
-def segment_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers and net revenue per lifecycle segment, 'unknown' included."""
-    profile = customer_profile(spark, folder)
-    return profile.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("is_active"), F.lit(1))).alias("active_customers"),
-        F.sum("total_net_revenue").cast("decimal(38,4)").alias("total_net_revenue"),
-        F.sum("revenue_y0").cast("decimal(38,4)").alias("revenue_y0"),
-    )
-
-
 # Publication of the star schema.
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the six relations over the current staging as views; return their row counts."""
-    from salestar.plans import publish
-
     return publish.register_views(read_staging(spark, folder))
 
 
 def star_root(spark: SparkSession, folder: str) -> str:
-    from salestar.plans.loading import warehouse
-
     return f"{warehouse(spark, folder)}/star"
 
 
 def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly refresh from the workbook rows; returns the row count of each published relation."""
-    from salestar.plans import publish
-    from salestar.sources.tables import read_sheet_rows
-
     return publish.refresh_star_schema(spark, read_sheet_rows(spark, folder), star_root(spark, folder))
 
 
 def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by order year and month; return line count and revenue per partition."""
-    from salestar.plans import publish
-
     return publish.partitioned_fact_export(sales_fact(spark, folder), new_table_path(spark, "fact_by_month"))
