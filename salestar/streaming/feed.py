@@ -39,9 +39,17 @@ def feed_stream(
     return reader.parquet(folder)
 
 
-def _run(query_writer, checkpoint: str) -> None:
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(query_writer, checkpoint: str, trigger: dict | None = None):
+    """Start the query with its checkpoint.
+
+    By default it consumes what is available now and stops; pass for example
+    trigger={"processingTime": "1 minute"} to keep it running, in which case
+    the started query is returned without waiting.
+    """
+    query = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        query.awaitTermination()
+    return query
 
 
 def _latest(df: DataFrame, key: str, order: Column) -> DataFrame:
@@ -81,11 +89,13 @@ def _fact_changes(batch: DataFrame) -> DataFrame:
     return facts.join(latest.select("line_id", "feed_id", "arrived_at", "op"), "line_id")
 
 
-def run_sales_fact_stream(spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet") -> None:
+def run_sales_fact_stream(
+    spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet", trigger: dict | None = None
+):
     """Append each batch's newest change per line, as fact rows, to table/changelog."""
     stream = feed_stream(spark, feed_folder, pattern)
     writer = stream.writeStream.foreachBatch(_batch_writer(f"{table}/changelog", _fact_changes))
-    _run(writer, f"{table}/_checkpoint")
+    return _run(writer, f"{table}/_checkpoint", trigger)
 
 
 def current_sales_fact(spark: SparkSession, table: str) -> DataFrame:
@@ -111,11 +121,11 @@ def _on_time_changes(batch: DataFrame) -> DataFrame:
 
 
 def run_daily_store_revenue_stream(
-    spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet"
+    spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet", trigger: dict | None = None
 ) -> None:
     stream = feed_stream(spark, feed_folder, pattern)
     writer = stream.writeStream.foreachBatch(_batch_writer(f"{table}/changelog", _on_time_changes))
-    _run(writer, f"{table}/_checkpoint")
+    return _run(writer, f"{table}/_checkpoint", trigger)
 
 
 def daily_store_revenue(spark: SparkSession, table: str) -> DataFrame:
@@ -173,7 +183,9 @@ def _drop_repeats(key, frames, state):
     yield kept[["feed_id", "line_id", "arrived_at", "op"]]
 
 
-def run_dedup_stream(spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet") -> None:
+def run_dedup_stream(
+    spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet", trigger: dict | None = None
+):
     """Append kept (non-repeated) changes to the Parquet table at table/kept."""
     stream = feed_stream(spark, feed_folder, pattern).select(
         "feed_id", "line_id", "arrived_at", "op", change_signature().alias("signature")
@@ -182,7 +194,7 @@ def run_dedup_stream(spark: SparkSession, feed_folder: str, table: str, pattern:
         _drop_repeats, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
     )
     writer = kept.writeStream.format("parquet").outputMode("append").option("path", f"{table}/kept")
-    _run(writer, f"{table}/_checkpoint")
+    return _run(writer, f"{table}/_checkpoint", trigger)
 
 
 def kept_changes(spark: SparkSession, table: str) -> DataFrame:
@@ -191,7 +203,9 @@ def kept_changes(spark: SparkSession, table: str) -> DataFrame:
 
 # Earliest sale per customer, tracked with streaming state.
 
-def run_first_purchase_stream(spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet") -> None:
+def run_first_purchase_stream(
+    spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet", trigger: dict | None = None
+):
     """Stateful aggregation per customer; each batch appends the customers it updated."""
     stream = feed_stream(spark, feed_folder, pattern)
     images = fact.add_customer(fact.add_order_dates(fact.add_movement(stream)))
@@ -209,7 +223,7 @@ def run_first_purchase_stream(spark: SparkSession, feed_folder: str, table: str,
     writer = firsts.writeStream.outputMode("update").foreachBatch(
         _batch_writer(f"{table}/updates", lambda b: b)
     )
-    _run(writer, f"{table}/_checkpoint")
+    return _run(writer, f"{table}/_checkpoint", trigger)
 
 
 def customer_first_purchase(spark: SparkSession, table: str) -> DataFrame:
