@@ -143,8 +143,13 @@ def build_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    parts = profile_parts(spark, folder, materialize=True)
-    dim = customers.dim_customer(parts.days, parts.profile())
+    """Known customers with the segment of their profile row, written as a table.
+
+    Segment and customer_count come from the profile's summary part, which
+    gives the same values as the full profile without its other joins.
+    """
+    parts = profile_parts(spark, folder)
+    dim = customers.dim_customer(parts.days, parts.segments())
     return write_table(dim, new_table_path(spark, "dim_customer"))
 
 
