@@ -10,6 +10,8 @@ failure is counted once.  File sinks keep Spark's exactly-once commit log.
 Upserts and deletes per line are kept merge-on-read: every batch appends its
 newest change per line to a changelog; the current table is the latest change
 per line over the changelog, computed with a map-side-combined `max_by`.
+`compact` folds the committed batches into a snapshot of the latest change per
+key, so readers scan one snapshot plus the batches after it.
 """
 
 from __future__ import annotations
@@ -66,19 +68,80 @@ def _batch_writer(path: str, transform):
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of one committed attempt per batch under path, with their batch_id."""
-    attempts = []
+def _committed_batches(spark: SparkSession, path: str) -> dict[int, str]:
+    out = {}
     for name in storage.list_children(spark, path):
         if name.startswith("batch_id="):
             done = storage.committed(spark, f"{path}/{name}")
             if done:
-                attempts.append(done)
-    if not attempts:
+                out[int(name.split("=", 1)[1])] = done
+    return out
+
+
+def _snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    record = storage.read_text(spark, f"{path}/_SNAPSHOT")
+    if not record:
+        return None
+    upto, folder = record.split("\t", 1)
+    return int(upto), folder
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Change rows with their batch_id: the latest compacted snapshot plus later committed batches.
+
+    Each batch contributes one committed attempt, so a replayed batch counts once.
+    """
+    snapshot = _snapshot(spark, path)
+    upto = snapshot[0] if snapshot else -1
+    attempts = [p for b, p in sorted(_committed_batches(spark, path).items()) if b > upto]
+    parts = []
+    if attempts:
+        df = spark.read.parquet(*attempts)
+        batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
+        parts.append(df.withColumn("batch_id", batch_id))
+    if snapshot:
+        parts.append(spark.read.parquet(snapshot[1]))
+    if not parts:
         raise FileNotFoundError(f"no committed batches under {path}")
-    df = spark.read.parquet(*attempts)
-    batch_id = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=([0-9]+)", 1).cast("long")
-    return df.withColumn("batch_id", batch_id)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, path: str, key: str, order: Column) -> int:
+    """Fold all committed batches into one snapshot holding the latest row per key.
+
+    Delete changes stay in the snapshot as rows, so a late change that is older
+    than a delete still loses to it.  Readers switch to the snapshot when its
+    record is published; batches are never removed.  Returns the last batch
+    folded in (-1 when there is none).
+    """
+    batches = _committed_batches(spark, path)
+    if not batches:
+        return -1
+    upto = max(batches)
+    snapshot = _snapshot(spark, path)
+    if snapshot and snapshot[0] >= upto:
+        return snapshot[0]
+    changes = read_batches(spark, path).filter(F.col("batch_id") <= upto)
+    latest = _latest(changes, key, order)
+    folder = storage.new_attempt(f"{path}/_snapshots/upto={upto}")
+    latest.write.mode("errorifexists").parquet(folder)
+    storage.write_text(spark, f"{path}/_SNAPSHOT", f"{upto}\t{folder}")
+    return upto
+
+
+def compact_sales_fact(spark: SparkSession, table: str) -> int:
+    return compact(spark, f"{table}/changelog", "line_id", F.struct("arrived_at", "feed_id"))
+
+
+def compact_daily_store_revenue(spark: SparkSession, table: str) -> int:
+    return compact(spark, f"{table}/changelog", "line_id", F.struct("arrived_at", "feed_id"))
+
+
+def compact_first_purchase(spark: SparkSession, table: str) -> int:
+    return compact(spark, f"{table}/updates", "customer_id", F.col("batch_id"))
 
 
 # Sales fact maintained from the feed.

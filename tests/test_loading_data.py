@@ -187,6 +187,8 @@ def test_fact_stream_survives_restart(spark, sf001):
     feed_streams.run_sales_fact_stream(spark, f"{incoming}/part-a", table)
     partial = feed_streams.current_sales_fact(spark, table).count()
     assert partial > 0
+    assert feed_streams.compact_sales_fact(spark, table) == 0
+    assert feed_streams.current_sales_fact(spark, table).count() == partial
     rest.coalesce(1).write.parquet(f"{incoming}/part-b")
     for name in os.listdir(f"{incoming}/part-b"):
         if name.endswith(".parquet"):
@@ -195,6 +197,9 @@ def test_fact_stream_survives_restart(spark, sf001):
     final = feed_streams.current_sales_fact(spark, table)
     assert final.count() == final.select("line_id").distinct().count()
     assert feed_streams.read_batches(spark, f"{table}/changelog").select("batch_id").distinct().count() == 2
+    assert feed_streams.compact_sales_fact(spark, table) == 1
+    compacted = feed_streams.current_sales_fact(spark, table)
+    assert sorted(map(tuple, compacted.collect())) == sorted(map(tuple, final.collect()))
     batch_table = tempfile.mkdtemp(prefix="stream-") + "/fact"
     all_feed = tempfile.mkdtemp(prefix="feed-")
     feed_rows.coalesce(1).write.parquet(f"{all_feed}/all")
