@@ -112,21 +112,17 @@ def churn_propensity(fact: DataFrame, profile: DataFrame, anchor_year: int) -> D
 
 
 def auc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
-    """Area under the ROC curve with ties counted half (Mann-Whitney), computed in Spark."""
-    ranked = scored.select(F.col(score).alias("s"), F.col(label).cast("int").alias("y"))
-    per_score = ranked.groupBy("s").agg(F.sum("y").alias("pos"), F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("neg", F.col("n") - F.col("pos")).withColumn(
-        "neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0))
-    )
-    row = with_below.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("num"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("q"),
-    ).first()
-    if not row["p"] or not row["q"]:
-        return float("nan")
-    return float(row["num"]) / (float(row["p"]) * float(row["q"]))
+    """Area under the ROC curve of score against label, ties counted half.
+
+    MLlib's evaluator sorts the scores in a distributed way; numBins=0 keeps
+    every distinct score as a threshold, so the trapezoid rule counts tied
+    pairs half.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = scored.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("y"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC", numBins=0)
+    return float(evaluator.evaluate(data))
 
 
 # Return propensity.
