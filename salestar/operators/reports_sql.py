@@ -270,3 +270,9 @@ e AS (
 reach(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM reach r JOIN e ON e.x = r.y),
 g AS (SELECT x AS customer_id, min(y) AS group_id FROM reach GROUP BY x)
 SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g"""
+
+STORE_NAME_VARIANTS_SQL = """
+WITH s AS (SELECT store, count(*) AS n FROM order_lines WHERE store IS NOT NULL GROUP BY store)
+SELECT lower(strip_accents(store)) AS folded_store, count(*) AS variant_count,
+  list_sort(list(store)) AS variants, CAST(sum(n) AS BIGINT) AS lines
+FROM s GROUP BY 1 HAVING count(*) >= 2"""
