@@ -20,12 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salestar.functions.shipping import by_value
+from salestar.llm.package import ship
 from salestar.llm.words import hash_words, slices
 from salestar.plans.storage import new_table_path, write_table
 
-by_value(__name__)
-
 WINDOW = 13
 GAP = 64
 BLOCK_WORDS = 1_000_000
@@ -71,6 +69,7 @@ def build_index(documents: DataFrame, terms: np.ndarray, doc_id: str = "doc_id",
     set GAP positions apart, so no phrase runs from one into the next.
     """
     spark = documents.sparkSession
+    ship(spark)
     shared = spark.sparkContext.broadcast(terms)
     id_type = documents.schema[doc_id].dataType
     schema = T.StructType(

@@ -8,28 +8,38 @@ random byte values, so two different words agree with a chance of about 2^-64.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from salestar.functions.shipping import by_value
-
-by_value(__name__)
 
 SLICE_BYTES = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def _byte_values(separators: bytes) -> np.ndarray:
+def _byte_values(separators: bytes, fold: bool = True) -> np.ndarray:
     values = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if fold:
+        values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[list(separators)] = 0
     return values
 
 
 ALPHANUMERIC = _byte_values(bytes(b for b in range(128) if not chr(b).isalnum()))
 NOT_SPACE = _byte_values(b"\x20\x09\x0a\x0b\x0c\x0d")
+AS_WRITTEN = _byte_values(b"\x20\x0a", fold=False)
+
+LETTERS = bytes(b for b in range(128) if chr(b).isalnum())
+
+
+@lru_cache
+def is_one_of(members: bytes) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(members)] = True
+    return table
+
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -62,22 +72,35 @@ def hash_words(texts: pa.Array, values: np.ndarray = ALPHANUMERIC) -> tuple[np.n
     The second array has one entry more than there are texts.  values maps each
     byte to its value, 0 for bytes between words.
     """
+    return locate_words(texts, values)[:2]
+
+
+def locate_words(texts: pa.Array, values: np.ndarray, part: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As hash_words, with the byte at which each word begins, counted from the first text's start.
+
+    A byte of `part` between an ASCII letter or digit and a word's end is a word of its own.
+    """
+    none = np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.int64)
     ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     if ends[0] == ends[-1]:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = values[np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0] : ends[-1]]]
+        return none
+    raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0] : ends[-1]]
+    data = values[raw]
     ends = ends - ends[0]
     inside = data != 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     at = ends[:-1][ends[:-1] < len(data)]
     begins[at] = inside[at]
+    if part:
+        last = np.append(~inside[1:] | begins[1:], True)
+        begins[1:] |= is_one_of(part)[raw[1:]] & is_one_of(LETTERS)[raw[:-1]] & last[1:] & ~begins[1:]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        return none
     data *= _powers_of(BASE, len(data))
     hashes = np.add.reduceat(data, starts) * _powers_of(INVERSE, len(data))[starts]
-    return mix(hashes), np.searchsorted(starts, ends)
+    return mix(hashes), np.searchsorted(starts, ends), starts
 
 
 def mix(x: np.ndarray) -> np.ndarray:
