@@ -7,50 +7,25 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LONG_DIGITS = 18
 
-
-def _step(places: int) -> Column:
-    return F.lit(Decimal(1).scaleb(-places)) if places > 0 else F.lit(Decimal(1))
-
-
-def _rounded(n_abs: Column, d_abs: Column, negative: Column, places: int) -> Column:
-    """(2 * n * 10^k + d) div (2 * d), signed, in units of 10^-k."""
-    quotient = F.call_function("div", n_abs * F.lit(2 * 10**places) + d_abs, d_abs * F.lit(2))
-    return F.when(negative, -quotient).otherwise(quotient)
-
-
-def round_ratio(numerator: Column, denominator: Column, places: int, scale: int | None = None) -> Column:
+def round_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """numerator / denominator, computed exactly and rounded once, half away from zero.
 
-    Spark's decimal division keeps only a few digits and double division is
-    inexact, so rounding the quotient afterwards can round twice.  Here the
-    quotient comes from the exact integral divide `div`: for n >= 0 and d > 0,
-    round(n / d, k) = (2 * n * 10^k + d) div (2 * d) in units of 10^-k, and the
-    sign is restored afterwards.  NULL when the denominator is 0 or either side
-    is NULL.  Returns decimal(38, places).
-
-    When `scale` is given (both inputs have at most that many decimals), values
-    small enough for 64-bit integers take a long-arithmetic path on their
-    unscaled values, which is about twice as fast; larger ones take the
-    decimal path.  Both give the same exact result.
+    Decimal division keeps only a few digits, so rounding its quotient could
+    round twice.  For n >= 0 and d > 0, round(n / d, k) is the whole part of
+    (2 n 10^k + d) / 2 d in units of 10^-k; taking the remainder off first makes
+    that division exact.  NULL when the denominator is 0 or either side is NULL.
+    Returns decimal(38, places).
     """
     n = numerator.cast("decimal(38,6)")
     d = denominator.cast("decimal(38,6)")
-    negative = (n < 0) != (d < 0)
-    slow = _rounded(F.abs(n), F.abs(d), negative, places)
-    value = slow.cast("decimal(38,0)")
-    if scale is not None:
-        unit = 10**scale
-        limit = 10 ** (LONG_DIGITS - scale - places - 1)
-        n_long = (numerator * F.lit(unit)).cast("long")
-        d_long = (denominator * F.lit(unit)).cast("long")
-        fast = _rounded(F.abs(n_long), F.abs(d_long), negative, places)
-        small = (F.abs(numerator) < F.lit(limit)) & (F.abs(denominator) < F.lit(limit))
-        value = F.when(small, fast.cast("decimal(38,0)")).otherwise(value)
-    return F.when(d != 0, (value * _step(places)).cast(f"decimal(38,{places})"))
+    divisor = (F.abs(d) * F.lit(2)).cast("decimal(38,6)")
+    dividend = (F.abs(n) * F.lit(Decimal(2 * 10**places)) + F.abs(d)).cast("decimal(38,6)")
+    whole = ((dividend - dividend % divisor) / divisor).cast("decimal(38,0)")
+    signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
+    return F.when(d != 0, (signed * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})"))
 
 
 def round_count_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """round_ratio for non-negative integer counts, as decimal(18, places)."""
-    return round_ratio(numerator, denominator, places, scale=0).cast(f"decimal(18,{places})")
+    return round_ratio(numerator, denominator, places).cast(f"decimal(18,{places})")

@@ -122,7 +122,7 @@ def with_measures(df: DataFrame) -> DataFrame:
             "gross_profit": (net - F.col("cogs")).cast(AMOUNT),
         }
     )
-    margin = round_ratio(F.col("gross_profit") * F.lit(100), net, 3, scale=4)
+    margin = round_ratio(F.col("gross_profit") * F.lit(100), net, 3)
     return split.withColumn("gross_margin_pct", margin).drop("_sign", "_signed_q")
 
 

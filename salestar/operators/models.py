@@ -296,63 +296,53 @@ def category_holdout_accuracy(lines: DataFrame, staging: DataFrame, buckets: int
 # Monthly revenue forecast.
 
 def monthly_store_revenue(fact: DataFrame) -> DataFrame:
-    """Net revenue per (store_label, month), with months without lines filled as 0."""
+    """Net revenue per (store_label, month), with months without lines filled as 0.
+
+    Lines without a store form a store of their own under a NULL label.  A last
+    month that the dates do not fill is left out, as its revenue is not final.
+    """
     dated = fact.filter(F.col("order_date").isNotNull())
     monthly = dated.groupBy("store_label", F.trunc("order_date", "month").alias("month")).agg(
         F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("double").alias("net_revenue")
     )
-    span = dated.agg(
-        F.trunc(F.min("order_date"), "month").alias("first"), F.trunc(F.max("order_date"), "month").alias("last")
-    )
+    first = F.trunc(F.min("order_date"), "month")
+    last = F.add_months(F.trunc(F.date_add(F.max("order_date"), 1), "month"), -1)
+    span = dated.agg(first.alias("first"), F.greatest(first, last).alias("last"))
     stores = monthly.select("store_label").distinct()
     grid = attach(stores, span).select(
-        "store_label", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+        F.col("store_label").alias("store"), F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("at")
     )
-    return grid.join(monthly, ["store_label", "month"], "left").select(
-        "store_label", "month", F.coalesce("net_revenue", F.lit(0.0)).alias("net_revenue")
+    same = F.col("store").eqNullSafe(F.col("store_label")) & (F.col("at") == F.col("month"))
+    return grid.join(monthly, same, "left").select(
+        F.col("store").alias("store_label"), F.col("at").alias("month"), F.coalesce("net_revenue", F.lit(0.0)).alias("net_revenue")
     )
 
 
-def forecast_monthly_revenue(history: DataFrame, horizon: int = 3, window_months: int = 24) -> DataFrame:
-    """Per store, a linear trend over the last window_months plus the month-of-year effect.
+def forecast_monthly_revenue(history: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per store, a linear trend over all months plus the month-of-year effect.
 
-    The trend is a least-squares line (regr_slope / regr_intercept aggregates);
-    the seasonal effect is the store's mean residual for that calendar month.
-    Returns store_label, month and forecast for the `horizon` months after the
-    last month of history.
+    The trend is a least-squares line; the seasonal effect is the store's mean
+    distance from it in that calendar month.  Returns store_label, month and
+    forecast for the `horizon` months after the last month of history.
     """
+    store = Window.partitionBy("store_label")
     last = history.agg(F.max("month").alias("last"))
-    indexed = attach(history, last).withColumn(
-        "t", F.months_between("month", "last").cast("int")
+    timed = attach(history, last).withColumn("t", F.months_between("month", "last"))
+    fitted = timed.withColumns(
+        {
+            "slope": F.coalesce(F.regr_slope("net_revenue", "t").over(store), F.lit(0.0)),
+            "level": F.coalesce(F.regr_intercept("net_revenue", "t").over(store), F.avg("net_revenue").over(store)),
+        }
     )
-    recent = indexed.filter(F.col("t") > -window_months)
-    fit = recent.groupBy("store_label").agg(
-        F.regr_slope("net_revenue", "t").alias("slope"),
-        F.regr_intercept("net_revenue", "t").alias("intercept"),
-        F.avg("net_revenue").alias("mean"),
-    )
-    residual = recent.join(fit, "store_label").withColumn(
-        "resid", F.col("net_revenue") - (F.coalesce("intercept", "mean") + F.coalesce("slope", F.lit(0.0)) * F.col("t"))
-    )
-    season = residual.groupBy("store_label", F.month("month").alias("moy")).agg(F.avg("resid").alias("season"))
-    future = attach(fit, last).select(
-        "store_label", "slope", "intercept", "mean",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("t"),
-        "last",
-    ).withColumn("month", F.add_months("last", F.col("t")))
-    return (
-        future.join(season, (future.store_label.eqNullSafe(season.store_label)) & (F.month(future.month) == season.moy), "left")
-        .select(
-            future.store_label,
-            future.month,
-            (
-                F.coalesce(future.intercept, future.mean)
-                + F.coalesce(future.slope, F.lit(0.0)) * future.t
-                + F.coalesce(season.season, F.lit(0.0))
-            ).alias("forecast"),
-        )
-        .select("store_label", "month", F.round("forecast", 4).cast("decimal(38,4)").alias("forecast_net_revenue"))
+    distance = F.col("net_revenue") - F.col("level") - F.col("slope") * F.col("t")
+    seasons = fitted.groupBy("store_label", "slope", "level", "last").agg(
+        *[F.avg(F.when(F.month("month") == m, distance)).alias(f"season_{m}") for m in range(1, 13)]
     )
+    future = seasons.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    future = future.withColumn("month", F.add_months("last", F.col("ahead")))
+    season = F.array(*[F.coalesce(f"season_{m}", F.lit(0.0)) for m in range(1, 13)])[F.month("month") - 1]
+    forecast = F.col("level") + F.col("slope") * F.col("ahead") + season
+    return future.select("store_label", "month", F.round(forecast, 4).cast("decimal(38,4)").alias("forecast_net_revenue"))
 
 
 # Customer clusters.

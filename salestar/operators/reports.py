@@ -8,6 +8,8 @@ reads the raw lines on a skewed key.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,7 @@ def category_year_sales(fact: DataFrame, products: DataFrame) -> DataFrame:
         _sum("net_units", cast="bigint"), _sum("net_revenue"), _sum("gross_profit")
     )
     return totals.withColumn(
-        "margin_pct", round_ratio(F.col("gross_profit") * F.lit(100), F.col("net_revenue"), 3, scale=4)
+        "margin_pct", round_ratio(F.col("gross_profit") * F.lit(100), F.col("net_revenue"), 3)
     )
 
 
@@ -95,7 +97,7 @@ def return_rate(fact: DataFrame, key: str) -> DataFrame:
         .agg(sold.alias("sold_units"), returned.alias("returned_units"))
         .withColumn(
             "return_rate",
-            round_ratio(F.col("returned_units"), F.col("sold_units"), 4, scale=0).cast("decimal(18,4)"),
+            round_ratio(F.col("returned_units"), F.col("sold_units"), 4).cast("decimal(18,4)"),
         )
     )
 
@@ -112,7 +114,7 @@ def discount_by_store(fact: DataFrame) -> DataFrame:
     denominator = F.col("discounted_revenue") + F.col("undiscounted_revenue")
     return agg.withColumn(
         "discounted_share",
-        round_ratio(F.col("discounted_revenue"), denominator, 4, scale=4).cast("decimal(18,4)"),
+        round_ratio(F.col("discounted_revenue"), denominator, 4).cast("decimal(18,4)"),
     )
 
 
@@ -240,7 +242,7 @@ def repeat_purchase_by_year(events: DataFrame) -> DataFrame:
         )
         .withColumn(
             "repeat_rate",
-            round_ratio(F.col("repeat_buyers"), F.col("buyers"), 4, scale=0).cast("decimal(18,4)"),
+            round_ratio(F.col("repeat_buyers"), F.col("buyers"), 4).cast("decimal(18,4)"),
         )
     )
 
@@ -345,28 +347,34 @@ def segment_counts(profile: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(fact: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
+def price_outliers(fact: DataFrame, low: str = "0.5", high: str = "1.5") -> DataFrame:
     """Sale lines paid below low or above high times their SKU's median paid price.
 
-    The median is the lower middle value (percentile_disc 0.5), kept per SKU as
-    a count per distinct price, so memory follows distinct prices, not lines.
+    The median is the lower middle value, found from the number of lines per
+    distinct price.  Prices and limits are compared as exact decimals.
     """
     sales = fact.filter(
         (F.col("movement") == F.lit(SALE)) & F.col("sku").isNotNull() & (F.col("unit_price") > 0)
     )
-    medians = sales.groupBy("sku").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_price)").cast("decimal(18,4)").alias("sku_median")
+    prices = sales.groupBy("sku", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    below = F.sum("n").over(Window.partitionBy("sku").orderBy("unit_price"))
+    total = F.sum("n").over(Window.partitionBy("sku"))
+    medians = (
+        prices.withColumns({"below": below, "total": total})
+        .filter(2 * F.col("below") >= F.col("total"))
+        .groupBy("sku")
+        .agg(F.min("unit_price").cast("decimal(18,4)").alias("sku_median"))
     )
     joined = sales.select("line_id", "sku", "unit_price").join(medians, "sku")
-    far = (F.col("unit_price") < F.col("sku_median") * F.lit(low)) | (
-        F.col("unit_price") > F.col("sku_median") * F.lit(high)
+    far = (F.col("unit_price") < F.col("sku_median") * F.lit(Decimal(low))) | (
+        F.col("unit_price") > F.col("sku_median") * F.lit(Decimal(high))
     )
     return joined.filter(far).select(
         "line_id",
         "sku",
         "unit_price",
         "sku_median",
-        round_ratio(F.col("unit_price"), F.col("sku_median"), 4, scale=4).cast("decimal(18,4)").alias("ratio"),
+        round_ratio(F.col("unit_price"), F.col("sku_median"), 4).cast("decimal(18,4)").alias("ratio"),
     )
 
 

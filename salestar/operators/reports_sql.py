@@ -5,7 +5,6 @@ SQL fact and profile).  Exact ratios are integer arithmetic on unscaled
 decimals, rounded once half away from zero.
 """
 
-from salestar.operators.customers_sql import profile_ctes, with_profile
 from salestar.operators.fact_sql import SALES_FACT_SQL
 
 
@@ -30,19 +29,7 @@ DIM_PRODUCT = """dim_product AS (
   FROM order_lines WHERE sku IS NOT NULL GROUP BY sku
 )"""
 
-SEGMENT_REVENUE_SUMMARY_SQL = with_profile("""
-SELECT segment, count(*) AS customers, count(CASE WHEN is_active THEN 1 END) AS active_customers,
-  CAST(sum(total_net_revenue) AS DECIMAL(38,4)) AS total_net_revenue,
-  CAST(sum(revenue_y0) AS DECIMAL(38,4)) AS revenue_y0
-FROM profile GROUP BY segment""")
 
-RETENTION_COHORTS_SQL = with_profile("""
-SELECT CAST(date_trunc('month', first_date) AS DATE) AS cohort_month, count(*) AS customers,
-  count(CASE WHEN retained_30 THEN 1 END) AS retained_30, count(CASE WHEN retained_60 THEN 1 END) AS retained_60,
-  count(CASE WHEN retained_90 THEN 1 END) AS retained_90, count(CASE WHEN retained_120 THEN 1 END) AS retained_120,
-  count(CASE WHEN retained_150 THEN 1 END) AS retained_150, count(CASE WHEN retained_180 THEN 1 END) AS retained_180,
-  count(CASE WHEN retained_365 THEN 1 END) AS retained_365
-FROM profile WHERE first_date IS NOT NULL GROUP BY 1""")
 
 STORE_YEAR_SALES_SQL = FACT + """
 SELECT store_label, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS lines,
@@ -131,24 +118,8 @@ SELECT sku, count(DISTINCT category) AS category_count, list_sort(list(DISTINCT
   max(category) AS chosen
 FROM order_lines WHERE sku IS NOT NULL AND category IS NOT NULL GROUP BY sku HAVING count(DISTINCT category) >= 2"""
 
-SHARED_ORDERS_SQL = with_profile("""
-SELECT p.order_id, count(*) AS customer_count, list_sort(list(p.customer_id)) AS customers, s.customer_id AS owner
-FROM (SELECT DISTINCT order_id, customer_id FROM sales_fact WHERE has_customer AND order_id IS NOT NULL) p
-JOIN status s ON s.order_id = p.order_id
-GROUP BY p.order_id, s.customer_id HAVING count(*) >= 2""")
 
-MULTI_DATE_ORDERS_SQL = with_profile("""
-SELECT customer_id, order_id, count(DISTINCT order_date) AS date_count, min(order_date) AS first_date,
-  max(order_date) AS last_date
-FROM events WHERE order_id IS NOT NULL AND order_date IS NOT NULL
-GROUP BY 1, 2 HAVING count(DISTINCT order_date) >= 2""")
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = with_profile("""
-SELECT * FROM (
-  SELECT CAST(row_number() OVER (ORDER BY total_net_revenue DESC, customer_id ASC) AS INTEGER) AS rank,
-    customer_id, total_net_revenue, segment, order_count
-  FROM profile WHERE customer_id <> 'unknown' AND total_net_revenue IS NOT NULL
-) WHERE rank <= 100""")
 
 TOP_SKUS_BY_MARGIN_PER_CATEGORY_SQL = FACT + ", " + DIM_PRODUCT + """,
 per_sku AS (
@@ -162,29 +133,8 @@ SELECT * FROM (
   FROM per_sku s JOIN dim_product p ON p.sku = s.sku WHERE s.gross_profit IS NOT NULL
 ) WHERE rank <= 10"""
 
-REPEAT_PURCHASE_BY_YEAR_SQL = with_profile(f"""
-, t AS (
-  SELECT order_year, count(*) AS buyers, count(CASE WHEN n >= 2 THEN 1 END) AS repeat_buyers FROM (
-    SELECT CAST(year(order_date) AS INTEGER) AS order_year, customer_id, count(DISTINCT order_id) AS n
-    FROM events WHERE order_date IS NOT NULL GROUP BY 1, 2) GROUP BY 1
-)
-SELECT *, CAST({_ratio("repeat_buyers", "buyers", 4)} AS DECIMAL(18,4)) AS repeat_rate FROM t""")
 
-GAP_HISTOGRAM_SQL = with_profile("""
-, buckets AS (
-  SELECT * FROM (VALUES ('0', 0, 0), ('1-7', 1, 7), ('8-30', 8, 30), ('31-90', 31, 90),
-    ('91-180', 91, 180), ('181-365', 181, 365), ('366+', 366, 2147483647)) b(bucket, lo, hi)
-)
-SELECT b.bucket, count(g.gap_days) AS events, count(DISTINCT g.customer_id) AS customers
-FROM buckets b LEFT JOIN gaps g ON g.gap_days BETWEEN b.lo AND b.hi
-GROUP BY b.bucket""")
 
-COHORT_REVENUE_MATRIX_SQL = with_profile("""
-SELECT CAST(year(fl.first_date) AS INTEGER) AS cohort_year, CAST(year(f.order_date) AS INTEGER) AS order_year,
-  count(DISTINCT f.customer_id) AS customers, CAST(sum(f.net_revenue) AS DECIMAL(38,4)) AS net_revenue
-FROM sales_fact f JOIN first_last fl ON fl.customer_id = f.customer_id
-WHERE f.has_customer AND f.order_date IS NOT NULL AND fl.first_date IS NOT NULL
-GROUP BY 1, 2""")
 
 ORDER_TOTALS_SQL = FACT + """
 SELECT order_id, count(*) AS line_count,
@@ -204,38 +154,10 @@ FROM order_lines WHERE store IS NOT NULL"""
 
 DIM_PRODUCT_SQL = f"WITH {DIM_PRODUCT} SELECT * FROM dim_product"
 
-DIM_CUSTOMER_SQL = with_profile("""
-SELECT c.customer_id, p.segment, p.customer_count
-FROM (SELECT DISTINCT split_part(customer_code, '.', 1) AS customer_id FROM order_lines WHERE customer_code IS NOT NULL) c
-LEFT JOIN profile p ON p.customer_id = c.customer_id""")
-
-
-def segment_by_anchor_year_sql(anchors=(2022, 2023, 2024)) -> str:
-    parts = [
-        f"SELECT {a} AS anchor_year, segment, count(*) AS customers FROM (WITH {profile_ctes(a)} SELECT * FROM profile) GROUP BY segment"
-        for a in anchors
-    ]
-    return "\nUNION ALL\n".join(parts)
-
 
-def segment_transitions_sql(from_year: int = 2023, to_year: int = 2024) -> str:
-    return f"""
-SELECT a.segment AS from_segment, b.segment AS to_segment, count(*) AS customers
-FROM (WITH {profile_ctes(from_year)} SELECT customer_id, segment FROM profile) a
-JOIN (WITH {profile_ctes(to_year)} SELECT customer_id, segment FROM profile) b ON a.customer_id = b.customer_id
-GROUP BY 1, 2"""
 
 
-SEGMENT_BY_ANCHOR_YEAR_SQL = segment_by_anchor_year_sql()
-SEGMENT_TRANSITIONS_SQL = segment_transitions_sql()
 
-REGISTER_VIEWS_SQL = with_profile(f"""
-SELECT 'sales_fact' AS view_name, count(*) AS row_count FROM sales_fact
-UNION ALL SELECT 'order_gaps', count(*) FROM gaps
-UNION ALL SELECT 'customer_profile', count(*) FROM profile
-UNION ALL SELECT 'dim_customer', count(DISTINCT split_part(customer_code, '.', 1)) FROM order_lines WHERE customer_code IS NOT NULL
-UNION ALL SELECT 'dim_store', count(*) FROM ({DIM_STORE_SQL})
-UNION ALL SELECT 'dim_product', count(DISTINCT sku) FROM order_lines WHERE sku IS NOT NULL""")
 
 PARTITIONED_FACT_EXPORT_SQL = FACT + """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
@@ -252,11 +174,6 @@ SELECT s.line_id, s.sku, s.unit_price, CAST(m.sku_median AS DECIMAL(18,4)) AS sk
 FROM s JOIN medians m ON m.sku = s.sku
 WHERE s.unit_price < m.sku_median * 0.5 OR s.unit_price > m.sku_median * 1.5"""
 
-SEGMENT_BY_FIRST_STORE_SQL = with_profile("""
-SELECT p.first_store_label, p.segment, count(*) AS customers,
-  CAST(sum(p.total_net_revenue) AS DECIMAL(38,4)) AS total_net_revenue
-FROM profile p JOIN first_last f ON f.customer_id = p.customer_id
-GROUP BY 1, 2""")
 
 SHARED_ORDER_CUSTOMER_GROUPS_SQL = f"""
 WITH RECURSIVE sales_fact AS ({SALES_FACT_SQL}),

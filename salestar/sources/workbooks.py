@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -105,7 +106,7 @@ def decode_workbook(data: bytes):
     """Yield (row_index, cells) of the first sheet, cells cut to the header row's width."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         shared = _shared_strings(zf)
-        width = None
+        width, last = None, -1
         with zf.open(_first_sheet_path(zf)) as fh:
             for _, elem in ET.iterparse(fh, events=("end",)):
                 if elem.tag != _q("row"):
@@ -117,10 +118,8 @@ def decode_workbook(data: bytes):
                     col = _column_index(ref) if ref else implicit
                     implicit = col + 1
                     values[col] = _cell_text(cell, shared)
-                index = _row_number(elem.get("r")) - 1 if elem.get("r") else None
+                index = last = _row_number(elem.get("r")) - 1 if elem.get("r") else last + 1
                 elem.clear()
-                if index is None:
-                    continue
                 if width is None:
                     if index != 0:
                         width = 0
@@ -133,23 +132,19 @@ def decode_workbook(data: bytes):
 def _decode_batches(prefix_length: int):
     def run(batches):
         for batch in batches:
-            names, indexes, cells = [], [], []
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            for path, content in zip(paths, contents):
-                relative = path[prefix_length:].lstrip("/")
-                for index, row in decode_workbook(content):
-                    names.append(relative)
-                    indexes.append(index)
-                    cells.append(row)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(names, pa.string()),
-                    pa.array(indexes, pa.int32()),
-                    pa.array(cells, pa.list_(pa.string())),
-                ],
-                names=["file_name", "row_index", "cells"],
-            )
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                relative = path.as_py()[prefix_length:].lstrip("/")
+                rows = decode_workbook(content.as_py())
+                while part := list(islice(rows, 10_000)):
+                    indexes, cells = zip(*part)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([relative] * len(part), pa.string()),
+                            pa.array(indexes, pa.int32()),
+                            pa.array(cells, pa.list_(pa.string())),
+                        ],
+                        names=["file_name", "row_index", "cells"],
+                    )
 
     return run
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salestar.schema import FEED_SCHEMA, SHEET_ROWS_SCHEMA, STAGING_SCHEMA
 from salestar.sources import cells, feed, jdbc, load
-from salestar.sources.line_ids import dense_positions
+from salestar.sources.line_ids import assign_line_ids
 from salestar.sources.workbooks import read_workbooks
 
 HEADER = ["cd_order", "ts_order", "cd_customer", "ds_store", "ds_province", "cd_sku", "ds_category",
@@ -62,15 +62,45 @@ def test_width_rejects_whole_workbook(spark):
     assert got == {("a.xlsx", 1): "width", ("a.xlsx", 2): "width"}
 
 
-def test_dense_positions_do_not_depend_on_partitioning(spark):
-    rows = [(f"f{i % 7:02d}", i) for i in range(500)]
-    base = spark.createDataFrame(rows, "file_name string, row_index int")
-    expected = sorted(rows)
-    for parts in (1, 3, 11):
-        got = dense_positions(base.repartition(parts), ["file_name", "row_index"], "line_id").collect()
-        by_key = {(r["file_name"], r["row_index"]): r["line_id"] for r in got}
-        assert [by_key[k] for k in expected] == list(range(1, 501))
-
+def test_line_ids_count_every_wide_row_whatever_the_partitions(spark):
+    wide = [f"c{k}" for k in range(12)]
+    rows = spark.range(6000).select(
+        F.concat(F.lit("f"), F.lpad((F.col("id") % 37).cast("string"), 2, "0")).alias("file_name"),
+        F.col("id").cast("int").alias("row_index"),
+        *[F.repeat(F.md5(F.concat(F.lit(c), F.col("id"))), 4).alias(c) for c in wide],
+    )
+    expected = sorted((f"f{i % 37:02d}", i) for i in range(6000))
+    adaptive, shuffles = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for on, parts in (("true", 8), ("false", 8), ("true", 200)):
+            spark.conf.set("spark.sql.adaptive.enabled", on)
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            numbered = assign_line_ids(rows.repartition(parts))
+            got = sorted((r["line_id"], r["file_name"], r["row_index"]) for r in numbered.select("line_id", "file_name", "row_index").collect())
+            assert got == [(n, *key) for n, key in enumerate(expected, 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+
+
+def test_incremental_loads_continue_ids_and_reach_staging(spark, tmp_path):
+    row = ["O1", "2024-01-02", "1", "S", "P", "K", "C", "1", "1", "1", "1", "0"]
+    files = spark.createDataFrame(
+        [("a.xlsx", "2024-01-01 00:00:00"), ("b.xlsx", "2024-01-02 00:00:00"), ("c.xlsx", "2024-01-03 00:00:00")],
+        "file_name string, modified_at string",
+    ).withColumn("modified_at", F.col("modified_at").cast("timestamp_ntz"))
+    every = sheet(spark, [(f, k, row) for f in ("a.xlsx", "b.xlsx", "c.xlsx") for k in (1, 2)])
+    target = str(tmp_path / "staging")
+    first = load.load_workbooks(spark, every.filter("file_name = 'a.xlsx'"), target).staging
+    two = files.filter("file_name != 'c.xlsx'")
+    batch = load.load_workbooks_incremental(spark, two, every, first, target, "2024-01-01 00:00:00")
+    assert sorted(r["line_id"] for r in batch.collect()) == [3, 4]
+    again = load.load_workbooks_incremental(spark, two, every, first, target, "2024-01-01 00:00:00")
+    assert again.count() == 2 and load.current_staging(spark, target).count() == 4
+    later = load.load_workbooks_incremental(spark, files, every, first, target)
+    assert sorted(r["line_id"] for r in later.collect()) == [5, 6]
+    assert sorted(r["line_id"] for r in load.current_staging(spark, target).collect()) == [1, 2, 3, 4, 5, 6]
+    assert load.load_workbooks_incremental(spark, files, every, first, target).count() == 0
 
 def _write_xlsx(path, rows):
     # A minimal made-up workbook: inline strings, one sheet plus an unrelated second sheet.

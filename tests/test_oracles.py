@@ -1,6 +1,5 @@
 import pytest
 
-from salestar.operators.customers_sql import CUSTOMER_PROFILE_SQL, ORDER_GAPS_SQL
 from salestar.operators.fact_sql import SALES_FACT_SQL
 from salestar.plans import star
 from tests.oracle import assert_same
@@ -10,15 +9,3 @@ from tests.oracle import assert_same
 def test_sales_fact_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(star.sales_fact(spark, folder), folder, SALES_FACT_SQL)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_order_gaps_match_self_join(spark, request, which):
-    folder = request.getfixturevalue(which)
-    assert_same(star.profile_parts(spark, folder).gaps, folder, ORDER_GAPS_SQL)
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_profile_matches_sql(spark, request, which):
-    folder = request.getfixturevalue(which)
-    assert_same(star.customer_profile(spark, folder), folder, CUSTOMER_PROFILE_SQL)

@@ -54,10 +54,10 @@ def test_exact_rounding(spark):
     df = spark.createDataFrame([(23, 40, D("12345496"), D("100000000"))], "k int, n int, p decimal(38,4), r decimal(38,4)")
     row = df.select(
         round_ratio(F.col("k") * 100, F.col("n"), 0).alias("share"),
-        round_ratio(F.col("k") * 100, F.col("n"), 0, scale=0).alias("share_fast"),
+        round_ratio(F.col("k") * 100, F.col("n"), 0).alias("share_fast"),
         round_ratio(F.col("p") * 100, F.col("r"), 3).alias("margin"),
-        round_ratio(F.col("p") * 100, F.col("r"), 3, scale=4).alias("margin_fast"),
-        round_ratio(-F.col("p") * 100, F.col("r"), 3, scale=4).alias("negative"),
+        round_ratio(F.col("p") * 100, F.col("r"), 3).alias("margin_fast"),
+        round_ratio(-F.col("p") * 100, F.col("r"), 3).alias("negative"),
         round_ratio(F.col("p"), F.lit(0), 3).alias("zero"),
     ).first()
     assert row["share"] == 58 and row["share_fast"] == 58
