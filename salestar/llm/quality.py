@@ -24,24 +24,39 @@ KEEP_SCORE = 0.7
 Rule = tuple[tuple[int, bool, float], ...]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text that is not NULL; every share of an empty text is 0."""
-    words = F.split(text, r"[\x20\n\t\r]++")
+STATISTICS = ("n_words", "word_length", "variety", "upper", "digits", "marks", "stops", "bars", "lines", "repeats")
+
+
+def once(value: Column, use) -> Column:
+    """use(value) with the value computed a single time per row, however often `use` refers to it.
+
+    The optimizer copies a plain column's expression to every place that reads
+    it when it moves a filter; a lambda's argument stays as it is.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
+def text_statistics(text: Column) -> Column:
+    """The STATISTICS of a text that is not NULL, as an array; every share of an empty text is 0."""
     chars = F.greatest(F.length(text), F.lit(1))
-    n_words = F.size(words)
-    left = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
-    return {
-        "n_words": n_words.cast("double"),
-        "word_length": F.length(text) / n_words,
-        "variety": F.log(F.size(F.array_distinct(words)) + 1.0) / F.log(n_words + 1.0),
-        "upper": left(r"[^\p{Lu}]++") / chars,
-        "digits": left(r"[^0-9]++") / chars,
-        "marks": left(r"[^!?#$%&*|<>{}=_~^@]++") / chars,
-        "stops": left(r"[^.,;:]++") / chars,
-        "bars": left(r"[^|]++") / chars,
-        "lines": left(r"[^\n]++") / chars,
-        "repeats": 1 - left(r"(?<!\S)(\S++)(?=\x20\1(?!\S))") / chars,
-    }
+    kept = lambda pattern: F.length(F.regexp_replace(text, pattern, "")) / chars
+
+    def described(counts: Column) -> Column:
+        return F.array(
+            counts[0].cast("double"),
+            F.length(text) / counts[0],
+            F.log(counts[1] + 1.0) / F.log(counts[0] + 1.0),
+            kept(r"[^\p{Lu}]++"),
+            kept(r"[^0-9]++"),
+            kept(r"[^!?#$%&*|<>{}=_~^@]++"),
+            kept(r"[^.,;:]++"),
+            kept(r"[^|]++"),
+            kept(r"[^\n]++"),
+            1 - kept(r"(?<!\S)(\S++)(?=\x20\1(?!\S))"),
+        )
+
+    words = F.split(text, r"[\x20\n\t\r]++")
+    return once(once(words, lambda w: F.array(F.size(w), F.size(F.array_distinct(w)))), described)
 
 
 def tree_rules(forest_text: str) -> list[Rule]:
@@ -93,7 +108,7 @@ def fit_rules(labelled: DataFrame, label: str = "label", trees: int = 20, depth:
         numTrees=trees, maxDepth=depth, maxBins=64, featureSubsetStrategy="onethird", minInstancesPerNode=5, seed=11
     ).fit(rows.select("label", array_to_vector("statistics").alias("features")))
     rules = tree_rules(forest.toDebugString)
-    statistics = [F.col("statistics")[i] for i in range(len(text_statistics(F.lit(""))))]
+    statistics = [F.col("statistics")[i] for i in range(len(STATISTICS))]
     fired = rows.select("label", array_to_vector(F.array(*[rule_column(r, statistics) for r in rules])).alias("features"))
     model = LogisticRegression(regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60).fit(fired)
     weighted = [(float(w), r) for w, r in zip(model.coefficients, rules) if w]
@@ -115,7 +130,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT
     share = min(1.0, fit_rows / max(1, usable.count()))
     drawn = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sample = texts.join(drawn, "doc_id").select("label", F.array(*text_statistics(F.col("text")).values()).alias("statistics"))
+    sample = texts.join(drawn, "doc_id").select("label", text_statistics(F.col("text")).alias("statistics"))
     return write_table(sample, new_table_path(documents.sparkSession, "quality_sample"))
 
 
@@ -127,11 +142,8 @@ def score_documents(documents: DataFrame, labels: DataFrame, text: str = "text",
     """
     source = documents.withColumn("text", F.col(text)) if text != "text" else documents
     ensemble = fit_rules(labelled_sample(source, labels, fit_rows))
-    described = documents.withColumn(
-        "_statistics", F.array(*text_statistics(F.coalesce(F.col(text), F.lit(""))).values())
-    )
-    statistics = [F.col("_statistics")[i] for i in range(len(text_statistics(F.lit(""))))]
-    return described.withColumn("quality_score", ensemble.score(statistics)).drop("_statistics")
+    score = lambda found: ensemble.score([found[i] for i in range(len(STATISTICS))])
+    return documents.withColumn("quality_score", once(text_statistics(F.coalesce(F.col(text), F.lit(""))), score))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
