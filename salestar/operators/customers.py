@@ -8,6 +8,8 @@ customer_id and they are joined one to one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -333,8 +335,8 @@ class ProfileParts:
         )
 
     def retention_by_first_date(self) -> DataFrame:
-        """first_date and retention flags for every customer with lines of a known customer."""
-        return self.first_last.select("customer_id", "first_date").join(self.retention, "customer_id", "left")
+        """First date, first store and retention flags for every customer with lines of a known customer."""
+        return self.first_last.select("customer_id", "first_date", "first_store_label").join(self.retention, "customer_id", "left")
 
     def profile(self) -> DataFrame:
         s = self.settings
@@ -371,6 +373,29 @@ def customer_profile(days: DataFrame, settings: ProfileSettings = ProfileSetting
     return ProfileParts(days, settings).profile()
 
 
+def profile_history(days: DataFrame, anchor_years: tuple[int, ...]) -> DataFrame:
+    """The profile of every customer for each anchor year, with an anchor_year column first."""
+    profiles = [
+        customer_profile(days, ProfileSettings(anchor_year=year)).select(F.lit(year).alias("anchor_year"), "*") for year in anchor_years
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Customers that only one of two profiles has, or whose rows differ in any column."""
+    row = F.struct(*[c for c in old.columns if c != "customer_id"])
+    sides = old.select("customer_id", row.alias("old")).join(new.select("customer_id", row.alias("new")), "customer_id", "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "customer_id",
+        change.alias("change"),
+        F.col("old.segment").alias("old_segment"),
+        F.col("new.segment").alias("new_segment"),
+        F.col("old.total_net_revenue").alias("old_net_revenue"),
+        F.col("new.total_net_revenue").alias("new_net_revenue"),
+    )
+
+
 def dim_customer(fact: DataFrame, profile: DataFrame) -> DataFrame:
     """Known customers with their segment; no 'unknown' member for anonymous lines."""
     known = fact.filter(F.col("has_customer")).select("customer_id").distinct()

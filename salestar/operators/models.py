@@ -141,30 +141,35 @@ def returned_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def _rate(train: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Smoothed return rate per key from training lines (mean-encoded feature)."""
-    return train.groupBy(key).agg(
-        ((F.sum(F.col("returned").cast("double")) + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(
-            f"rate_{key}"
-        )
+def _rates(lines: DataFrame, key: str, prior: float, weight: float = 20.0) -> DataFrame:
+    """Smoothed return rate per key and fold, learned from the other folds.
+
+    Fold 0 is the holdout and teaches no fold.  Sums per key and fold are small,
+    so totals over a key's folds are taken after they are combined.
+    """
+    taught = F.col("fold") > 0
+    sums = lines.groupBy(key, "fold").agg(
+        F.count_if(taught & F.col("returned")).alias("returned"), F.count_if(taught).alias("lines")
     )
+    every = Window.partitionBy(key)
+    others = lambda c: F.sum(c).over(every) - F.col(c)
+    return sums.select(key, "fold", ((others("returned") + prior * weight) / (others("lines") + weight)).alias(f"rate_{key}"))
 
 
 def return_propensity(fact: DataFrame) -> DataFrame:
     """Per sale line, the modelled chance that it is returned.
 
-    Lines of one order in five (by hash of order_id) are held out; SKU and store
-    return rates are learned from the other lines only.
+    Orders are dealt to five folds by a hash of order_id, one of them held out.
+    A line's SKU and store return rates come from the training folds other than
+    its own, so they never contain its own label.
     """
-    lines = returned_sales(fact).withColumn(
-        "in_holdout", _hash_holdout(F.coalesce(F.col("order_id"), F.col("line_id").cast("string")))
-    )
-    train = lines.filter(~F.col("in_holdout"))
-    prior = train.agg(F.avg(F.col("returned").cast("double"))).first()[0] or 0.0
-    rates = [_rate(train, "sku", prior), _rate(train, "store_label", prior)]
+    order = F.coalesce(F.col("order_id"), F.col("line_id").cast("string"))
+    lines = returned_sales(fact).withColumn("fold", F.pmod(F.xxhash64(order), F.lit(5)))
+    lines = lines.withColumn("in_holdout", F.col("fold") == 0)
+    prior = lines.filter(~F.col("in_holdout")).agg(F.avg(F.col("returned").cast("double"))).first()[0] or 0.0
     data = lines
-    for r in rates:
-        data = data.join(r, r.columns[0], "left")
+    for key in ("sku", "store_label"):
+        data = data.join(_rates(lines, key, prior), [key, "fold"], "left")
     data = data.select(
         "line_id",
         "sku",

@@ -39,6 +39,18 @@ def retention_cohorts(profile: DataFrame, horizons) -> DataFrame:
     )
 
 
+def store_cohort_retention(profile: DataFrame, horizons) -> DataFrame:
+    """As retention_cohorts, split by the store of the first purchase."""
+    return (
+        profile.filter(F.col("first_date").isNotNull())
+        .groupBy("first_store_label", F.trunc("first_date", "month").alias("cohort_month"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            *[_count_if(F.col(f"retained_{n}")).alias(f"retained_{n}") for n in horizons],
+        )
+    )
+
+
 def store_year_sales(fact: DataFrame) -> DataFrame:
     """Lines and summed measures per (store_label, year of order_date)."""
     return fact.groupBy("store_label", F.year("order_date").alias("order_year")).agg(

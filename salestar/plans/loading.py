@@ -86,5 +86,5 @@ def export_staging_jdbc(spark: SparkSession, folder: str, url: str | None = None
     """
     target = url or f"jdbc:derby:memory:salestar_{hashlib.sha1(folder.encode()).hexdigest()[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby") else {}
-    out = jdbc.export_jdbc(read_staging(spark, folder), target, "STAGING", props)
+    out = jdbc.export_jdbc(read_staging(spark, folder), target, "STAGING", props, key="line_id")
     return out.select([F.col(c).alias(c.lower()) for c in out.columns])

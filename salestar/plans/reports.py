@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salestar.config import ProfileSettings
-from salestar.operators import customers, dimensions, fact, reports
+from salestar.operators import baskets, customers, dimensions, fact, orders, reports, slips
 from salestar.plans import star
 from salestar.plans.storage import new_table_path, write_table
 from salestar.schema import STAGING_COLUMNS
-from salestar.sources.tables import read_staging
+from salestar.sources import feed, reuploads
+from salestar.sources.tables import read_feed, read_return_slips, read_sheet_files, read_sheet_rows, read_staging
 
 
 def segment_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +29,48 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.retention_cohorts(parts.retention_by_first_date(), settings.horizons)
 
 
+def store_month_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    settings = ProfileSettings()
+    parts = star.profile_parts(spark, folder, settings)
+    return reports.store_cohort_retention(parts.retention_by_first_date(), settings.horizons)
+
+
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return slips.match_returns(read_return_slips(spark, folder), star.sales_fact(spark, folder))
+
+
+def return_delay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    staging = read_staging(spark, folder)
+    sales = fact.sales_fact(staging)
+    matched = slips.match_returns(read_return_slips(spark, folder), sales)
+    return slips.return_delay_curve(matched, sales, dimensions.dim_product(staging))
+
+
+def product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_affinity(star.sales_fact(spark, folder))
+
+
+def reuploaded_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    return reuploads.reuploaded_workbooks(read_sheet_rows(spark, folder), read_sheet_files(spark, folder))
+
+
+def customer_profile_history(spark: SparkSession, folder: str, anchor_years: tuple[int, ...] = (2022, 2023, 2024)) -> DataFrame:
+    """Profiles of several anchor years in one table partitioned by year."""
+    days = write_table(star.order_days(spark, folder), new_table_path(spark, "order_days"))
+    history = customers.profile_history(days, anchor_years)
+    path = new_table_path(spark, "customer_profile_history")
+    history.write.partitionBy("anchor_year").parquet(path)
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+
+
+def profile_changes_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose profile the change feed alters."""
+    staging = read_staging(spark, folder)
+    merged = write_table(feed.merge_line_feed(staging, read_feed(spark, folder)), new_table_path(spark, "merged_lines"))
+    old, new = (customers.ProfileParts(orders.order_days(fact.sales_fact(lines)), materialize=True).profile() for lines in (staging, merged))
+    return customers.profile_changes(old, new)
+
+
 def store_year_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_year_sales(star.sales_fact(spark, folder))
 
@@ -115,7 +158,6 @@ def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return customers.segment_transitions(star.order_days(spark, folder), 2023, 2024)
 
 
-
 def segment_by_first_store(spark: SparkSession, folder: str) -> DataFrame:
     """Customers and net revenue per store of first purchase and lifecycle segment."""
     parts = star.profile_parts(spark, folder)

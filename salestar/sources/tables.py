@@ -24,6 +24,10 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in FEED_SCHEMA.fields])
 
 
+def read_return_slips(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "return_slips")
+
+
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "sheet_rows")
 
