@@ -46,28 +46,29 @@ MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
 
 
 def _forward(w: dict, inputs: np.ndarray) -> tuple:
+    """Layers for windows of inputs; queries and what follows them start after the context, which predicts nothing."""
     x = w["symbol"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+    q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
     score = q @ k.transpose(0, 2, 1)
     score *= np.float32(WIDTH**-0.5)
-    score += MASK
+    score += MASK[CONTEXT:]
     score -= score.max(axis=2, keepdims=True)
     share = np.exp(score, out=score)
     share /= share.sum(axis=2, keepdims=True)
     mixed = share @ v
     logits = mixed @ w["out"]
-    logits += w["after"][inputs]
+    logits += w["after"][inputs[:, CONTEXT:]]
     logits -= logits.max(axis=2, keepdims=True)
     return x, q, k, v, share, mixed, logits
 
 
 def log_probabilities(w: dict, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Natural log probability of each target class given the inputs up to its place."""
-    result = np.empty(inputs.shape, np.float32)
+    """Natural log probability of each target class given the inputs up to its place; 0 within the context."""
+    result = np.zeros(inputs.shape, np.float32)
     for i in range(0, len(inputs), BATCH):
         logits = _forward(w, inputs[i : i + BATCH])[-1]
-        own = np.take_along_axis(logits, targets[i : i + BATCH, :, None], 2)[:, :, 0]
-        result[i : i + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=2))
+        own = np.take_along_axis(logits, targets[i : i + BATCH, CONTEXT:, None], 2)[:, :, 0]
+        result[i : i + BATCH, CONTEXT:] = own - np.log(np.exp(logits, out=logits).sum(axis=2))
     return result
 
 
@@ -86,20 +87,22 @@ def train(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, r
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the valid targets."""
     x, q, k, v, share, mixed, logits = _forward(w, inputs)
+    targets, valid = targets[:, CONTEXT:], valid[:, CONTEXT:]
     error = np.exp(logits)
     error /= error.sum(axis=2, keepdims=True)
     np.put_along_axis(error, targets[:, :, None], np.take_along_axis(error, targets[:, :, None], 2) - 1, 2)
     error *= (valid / max(1, valid.sum()))[:, :, None].astype(np.float32)
     flat = lambda a: a.reshape(-1, a.shape[-1])
     g = {"out": flat(mixed).T @ flat(error), "after": np.zeros_like(w["after"]), "symbol": np.zeros_like(w["symbol"])}
-    np.add.at(g["after"], inputs.ravel(), flat(error))
+    np.add.at(g["after"], inputs[:, CONTEXT:].ravel(), flat(error))
     to_mixed = error @ w["out"].T
     to_share = to_mixed @ v.transpose(0, 2, 1)
     to_v = share.transpose(0, 2, 1) @ to_mixed
     to_score = share * (to_share - (to_share * share).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
     to_q, to_k = to_score @ k, to_score.transpose(0, 2, 1) @ q
-    g |= {"query": flat(x).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v)}
-    to_x = to_q @ w["query"].T + to_k @ w["key"].T + to_v @ w["value"].T
+    g |= {"query": flat(x[:, CONTEXT:]).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v)}
+    to_x = to_k @ w["key"].T + to_v @ w["value"].T
+    to_x[:, CONTEXT:] += to_q @ w["query"].T
     g["place"] = to_x.sum(axis=0)
     np.add.at(g["symbol"], inputs.ravel(), flat(to_x))
     return g
