@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from salestar.config import ProfileSettings
 from salestar.operators import customers, dimensions, fact, orders
 from salestar.plans import publish
-from salestar.plans.loading import warehouse
+from salestar.plans.loading import DEFAULT_SINCE, warehouse
 from salestar.plans.storage import new_table_path, write_table
-from salestar.sources.tables import read_sheet_rows, read_staging
+from salestar.sources.tables import read_sheet_files, read_sheet_rows, read_staging
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,6 +244,18 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return publish.refresh_star_schema(spark, read_sheet_rows(spark, folder), star_root(spark, folder))
 
 
+def append_and_refresh(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    """Append workbooks modified after `since` to the staging table and refresh all relations over both."""
+    return publish.append_and_refresh(
+        spark,
+        read_sheet_files(spark, folder),
+        read_sheet_rows(spark, folder),
+        read_staging(spark, folder),
+        f"{warehouse(spark, folder)}/appended_star",
+        since,
+    )
+
+
 def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the fact partitioned by order year and month; return line count and revenue per partition."""
     return publish.partitioned_fact_export(sales_fact(spark, folder), new_table_path(spark, "fact_by_month"))

@@ -10,6 +10,7 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
+from salestar.plans import publish
 from salestar.schema import FEED_SCHEMA, SHEET_ROWS_SCHEMA, STAGING_SCHEMA
 from salestar.sources import cells, feed, jdbc, load
 from salestar.sources.line_ids import assign_line_ids
@@ -101,6 +102,36 @@ def test_incremental_loads_continue_ids_and_reach_staging(spark, tmp_path):
     assert sorted(r["line_id"] for r in later.collect()) == [5, 6]
     assert sorted(r["line_id"] for r in load.current_staging(spark, target).collect()) == [1, 2, 3, 4, 5, 6]
     assert load.load_workbooks_incremental(spark, files, every, first, target).count() == 0
+    # A workbook that arrives after a load without news is still loaded.
+    arrived = spark.sql("SELECT 'd.xlsx' AS file_name, TIMESTAMP_NTZ'2024-01-04 00:00:00' AS modified_at")
+    more = every.unionByName(sheet(spark, [("d.xlsx", 1, row)]))
+    files = files.unionByName(arrived)
+    assert [r["line_id"] for r in load.load_workbooks_incremental(spark, files, more, first, target).collect()] == [7]
+
+
+def test_restarted_load_leaves_later_workbooks_for_the_next(spark, tmp_path):
+    row = ["O1", "2024-01-02", "1", "S", "P", "K", "C", "1", "1", "1", "1", "0"]
+    files = spark.sql("SELECT concat('f', id) AS file_name, make_timestamp_ntz(2024, 1, 1 + int(id), 0, 0, 0.5) AS modified_at FROM range(1, 3)")
+    rows = sheet(spark, [("f1", 1, row), ("f2", 1, row)])
+    staging, target, since = spark.createDataFrame([], STAGING_SCHEMA), str(tmp_path / "loads"), "2024-01-01 00:00:00"
+    load.load_workbooks_incremental(spark, files.filter("file_name = 'f1'"), rows, staging, target, since)
+    assert load.load_workbooks_incremental(spark, files, rows, staging, target, since).count() == 1
+    assert load.last_mark(spark, target).startswith("2024-01-02")
+    load.load_workbooks_incremental(spark, files, rows, staging, target)
+    assert sorted(r["line_id"] for r in load.with_appended(spark, staging, target).collect()) == [1, 2]
+
+
+def test_append_and_refresh_publishes_one_state(spark, tmp_path):
+    row = ["O1", "2024-01-02", "1", "S", "P", "K", "C", "10", "8", "5", "2", "0"]
+    files = spark.sql("SELECT 'a.xlsx' AS file_name, TIMESTAMP_NTZ'2024-01-02 00:00:00' AS modified_at")
+    rows = sheet(spark, [("a.xlsx", 1, row), ("a.xlsx", 2, row[:2] + ["2"] + row[3:])])
+    d = Decimal(3)
+    staging = spark.createDataFrame([(9, "O0", "2024-01-01 00:00:00", "1", "S", "P", "K", "C", d, d, d, 1, 0)], STAGING_SCHEMA)
+    for _ in range(2):
+        got = {r["relation"]: (r["row_count"], r["net_revenue"]) for r in publish.append_and_refresh(spark, files, rows, staging, str(tmp_path)).collect()}
+        assert got["staging"] == (3, None) and got["dim_customer"] == (2, None)
+        assert got["sales_fact"] == (3, Decimal("35.0000")) and got["customer_profile"][1] == Decimal("35.0000")
+    assert sorted(r["line_id"] for r in publish.published_tables(spark, str(tmp_path))["staging"].collect()) == [9, 10, 11]
 
 def _write_xlsx(path, rows):
     # A minimal made-up workbook: inline strings, one sheet plus an unrelated second sheet.
