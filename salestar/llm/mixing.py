@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salestar.plans.storage import new_table_path, write_table
+
 RANKED = 50
 REST = "(other)"
 MARGINS = ("source", "lang", "topic")
@@ -68,8 +70,12 @@ def tempered(shares: dict[str, float], exponent: float) -> dict[str, float]:
 
 
 def _cells(counted: DataFrame, margins: tuple[str, ...]) -> tuple[dict[str, list[str]], dict[tuple, float]]:
-    """The ranked values of each margin, and tokens per cell with the other values taken together."""
+    """The ranked values of each margin, and tokens per cell with the other values taken together.
+
+    Tokens per combination of values are stored, so the texts are read once for all of this.
+    """
     sums = counted.groupBy(*margins).agg(F.sum("_tokens").alias("n"))
+    sums = write_table(sums, new_table_path(counted.sparkSession, "tokens_by_cell"))
     ranked = {}
     for m in margins:
         top = sums.groupBy(m).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), m).limit(RANKED)
