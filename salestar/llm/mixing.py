@@ -3,13 +3,16 @@
 Tokens are counted per cell of (source, language, topic).  Iterative
 proportional fitting rakes the cells' token weights to each margin in turn until
 all hold.  A document is then drawn with a probability proportional to its
-cell's weight over the cell's natural share.  The largest RANKED values of a
+cell's weight over the cell's natural share.  A token budget sets how much is
+drawn in all; no cell is raised beyond what it holds, so a scarce one is kept
+whole and does not thin the others.  The largest RANKED values of a
 column have cells of their own and the others share one, so the fit runs on a
 table of bounded size; every document takes part in it.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from salestar.plans.storage import new_table_path, write_table
 
 RANKED = 50
 REST = "(other)"
+BUDGET = 0.6
 MARGINS = ("source", "lang", "topic")
 TEMPER = {"source": 0.9, "lang": 0.9, "topic": 0.9}
 TOPICS = {
@@ -40,27 +44,42 @@ def topic_of(text: Column) -> Column:
     return F.transform(F.array(top), lambda t: F.when(t["n"] > 0, t["name"]).otherwise("general"))[0]
 
 
-def rake(cells: dict[tuple, float], targets: list[dict], steps: int = 200, tolerance: float = 1e-9) -> dict[tuple, float]:
+def reachable(goals: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Goals scaled to sum to 1, none above its room; what does not fit goes to the others in proportion."""
+    level = 0.0
+    while True:
+        full = goals * level >= room
+        free = goals[~full].sum()
+        higher = (1 - room[full & (goals > 0)].sum()) / free if free > 0 else level
+        if higher <= level:
+            return np.where(goals > 0, np.minimum(goals * level, room), 0.0)
+        level = higher
+
+
+def rake(cells: dict[tuple, float], targets: list[dict], steps: int = 200, tolerance: float = 1e-9, most: float = 1e9) -> dict[tuple, float]:
     """Weights of the cells whose sums over each margin equal its target shares.
 
-    Cells of zero stay zero; targets of values without cells are left out and
-    the margin's others share their part.
+    No cell weighs more than `most` times its natural share; what a value cannot
+    take up for this reason, or for want of cells, the margin's others share.
     """
-    total = sum(cells.values()) or 1.0
-    weights = {c: n / total for c, n in cells.items()}
+    natural = np.array(list(cells.values()), float)
+    natural /= natural.sum() or 1.0
+    margins = []
+    for k, target in enumerate(targets):
+        values, at = np.unique(np.array([c[k] for c in cells], object), return_inverse=True)
+        goals = np.array([target.get(v, 0.0) for v in values], float)
+        margins.append((at, reachable(goals, most * np.bincount(at, natural, len(values)))))
+    lift = np.ones(len(natural))
     for _ in range(steps):
         moved = 0.0
-        for k, target in enumerate(targets):
-            sums: dict = {}
-            for cell, w in weights.items():
-                sums[cell[k]] = sums.get(cell[k], 0.0) + w
-            reachable = sum(target.get(v, 0.0) for v, s in sums.items() if s > 0) or 1.0
-            factors = {v: target.get(v, 0.0) / reachable / s if s > 0 else 0.0 for v, s in sums.items()}
-            moved = max(moved, *(abs(f - 1) for v, f in factors.items() if sums[v] > 0), 0.0)
-            weights = {c: w * factors[c[k]] for c, w in weights.items()}
+        for at, goals in margins:
+            sums = np.bincount(at, natural * np.minimum(lift, most), len(goals))
+            factors = np.divide(goals, sums, out=np.ones(len(sums)), where=sums > 0)
+            lift *= factors[at]
+            moved = max(moved, np.abs(factors - 1).max(initial=0.0))
         if moved < tolerance:
             break
-    return weights
+    return dict(zip(cells, (natural * np.minimum(lift, most)).tolist()))
 
 
 def tempered(shares: dict[str, float], exponent: float) -> dict[str, float]:
@@ -91,14 +110,16 @@ def mix_documents(
     doc_id: str = "doc_id",
     text: str = "text",
     seed: int = 17,
+    budget: float = BUDGET,
 ) -> DataFrame:
     """The sampled documents, with topic, n_tokens and inclusion probability.
 
+    budget is the share of all tokens to keep, above 0 and at most 1; the larger
+    it is, the less the mixture can depart from the natural shares.
     targets gives token shares per value of source, lang and topic; a margin
     without targets is tempered from its natural shares.  NULL sources and
     languages count as unknown.  Tokens are words between white space; documents
-    without any are kept, as they weigh nothing.  The scarcest cell is kept
-    whole and the others are thinned, so no document is repeated.  The draw is a
+    without any are kept, as they weigh nothing.  No document is repeated.  The draw is a
     hash of the document's id: reruns draw alike, and repeated rows together.
     Columns named topic, n_tokens or probability are replaced.
     """
@@ -114,10 +135,8 @@ def mix_documents(
         for c, n in cells.items():
             shares[c[k]] = shares.get(c[k], 0.0) + n / total
         goals.append((targets or {}).get(m) or tempered(shares, TEMPER[m]))
-    raked = rake(cells, goals)
-    lift = {c: raked[c] * total / n for c, n in cells.items() if n > 0}
-    most = max(lift.values(), default=1.0) or 1.0
-    rows = [(*c, lift.get(c, most) / most) for c in cells] or [(*margins, 1.0)]
+    raked = rake(cells, goals, most=1 / budget)
+    rows = [(*c, budget * raked[c] * total / n if n > 0 else 1.0) for c, n in cells.items()] or [(*margins, 1.0)]
     keys = [f"_cell{m}" for m in margins]
     rates = documents.sparkSession.createDataFrame(rows, ", ".join(f"{k} string" for k in keys) + ", _rate double")
     named = [F.when(F.col(m).isin(ranked[m]), F.col(m)).otherwise(REST) == F.col(k) for m, k in zip(margins, keys)]
