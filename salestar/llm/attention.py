@@ -84,6 +84,13 @@ def train(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, r
     return w
 
 
+def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each symbol; as a matrix product, which is faster than adding row by row."""
+    chosen = np.zeros((len(symbols), CLASSES + 1), np.float32)
+    chosen[np.arange(len(symbols)), symbols] = 1
+    return chosen.T @ rows
+
+
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the valid targets."""
     x, q, k, v, share, mixed, logits = _forward(w, inputs)
@@ -93,8 +100,7 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarra
     np.put_along_axis(error, targets[:, :, None], np.take_along_axis(error, targets[:, :, None], 2) - 1, 2)
     error *= (valid / max(1, valid.sum()))[:, :, None].astype(np.float32)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    g = {"out": flat(mixed).T @ flat(error), "after": np.zeros_like(w["after"]), "symbol": np.zeros_like(w["symbol"])}
-    np.add.at(g["after"], inputs[:, CONTEXT:].ravel(), flat(error))
+    g = {"out": flat(mixed).T @ flat(error), "after": _sums(inputs[:, CONTEXT:].ravel(), flat(error))}
     to_mixed = error @ w["out"].T
     to_share = to_mixed @ v.transpose(0, 2, 1)
     to_v = share.transpose(0, 2, 1) @ to_mixed
@@ -104,5 +110,5 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarra
     to_x = to_k @ w["key"].T + to_v @ w["value"].T
     to_x[:, CONTEXT:] += to_q @ w["query"].T
     g["place"] = to_x.sum(axis=0)
-    np.add.at(g["symbol"], inputs.ravel(), flat(to_x))
+    g["symbol"] = _sums(inputs.ravel(), flat(to_x))
     return g

@@ -2,9 +2,8 @@
 
 The attention model reads subword ids in overlapping windows and scores each id
 once.  It is trained where the data lies: every partition runs a pass over its
-share of the training texts from the same weights, and the results are averaged.
-The share is a fixed part of the corpus, so training grows with it.  The word
-baseline counts every training word.  Counts of the most frequent words travel
+training texts from the same weights, and the results are averaged.  The model
+and the word baseline both learn from every training text.  Counts of the most frequent words travel
 to all tasks; occurrences of the others are joined with the counts table.
 """
 
@@ -26,7 +25,6 @@ from salestar.plans.storage import new_table_path, write_table
 
 END = 49407
 VOCABULARY = 49408
-TRAIN_PART = 16
 PASSES = 2
 SHIPPED_WORDS = 1_000_000
 NEIGHBOURS = 32
@@ -151,8 +149,7 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
     n_texts = training.count()
     size = counts.agg(F.count("word").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     total, distinct = size["n"] + n_texts, size["v"] + (n_texts > 0)
-    part = training.filter(F.pmod(F.xxhash64("id"), F.lit(TRAIN_PART)) == 0).select("text")
-    shared = spark.sparkContext.broadcast((frequent_words(counts), fit_model(part, path)))
+    shared = spark.sparkContext.broadcast((frequent_words(counts), fit_model(training.select("text"), path)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (words, n), model = shared.value
