@@ -4,8 +4,9 @@ Three patterns are reported wherever they occur: values assigned to a secret's
 name, access key ids, and long hexadecimal strings.  Other parts are too weak to
 report alone: a user or client name, a short password, an unnamed 40-character
 string, a service address.  An interval join within each document links weak
-secrets to identifiers that lie within `scope` characters, and addresses to
-secrets linked in this way; only parts that find their complement are reported.
+secrets to identifiers that lie within `scope` characters, names to secrets of
+any strength, and addresses to secrets that are reported; only parts that find
+their complement are reported.
 """
 
 from __future__ import annotations
@@ -89,17 +90,18 @@ def link_credentials(parts: DataFrame, scope: int = 200) -> DataFrame:
     """_row and `linked`: the weak parts of each row that have their complement within scope.
 
     parts has _row, base and weak.  A weak secret needs an identifier (access
-    key id or login) nearby, an identifier needs a weak secret, an endpoint
-    needs a weak secret that is itself linked.
+    key id or login) nearby, a login needs a secret, weak or in base, and an
+    endpoint needs a secret in base or a weak one that is itself linked.
     """
     several = parts.filter(F.size("weak") > 0)
     weak = several.select("_row", F.inline("weak"))
     secrets = weak.filter(F.col("kind").isin("short_secret", "key_text"))
     logins = weak.filter(F.col("kind") == "login")
-    keys = several.select("_row", F.inline("base")).filter(F.col("kind") == "access")
+    base = several.select("_row", F.inline("base"))
+    keys, strong = base.filter(F.col("kind") == "access"), base.filter(F.col("kind").isin("assign", "hex"))
     linked_secrets = _near(secrets, logins.unionByName(keys), scope)
-    linked = linked_secrets.unionByName(_near(logins, secrets, scope)).unionByName(
-        _near(weak.filter(F.col("kind") == "endpoint"), linked_secrets, scope)
+    linked = linked_secrets.unionByName(_near(logins, secrets.unionByName(strong), scope)).unionByName(
+        _near(weak.filter(F.col("kind") == "endpoint"), linked_secrets.unionByName(strong), scope)
     )
     return linked.groupBy("_row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("linked"))
 
