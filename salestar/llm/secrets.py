@@ -66,9 +66,9 @@ def _near(left: DataFrame, right: DataFrame, scope: int) -> DataFrame:
     """Rows of left that have a row of right in the same document at most scope characters away.
 
     right is laid into bins of `scope` characters from scope before its start to
-    scope after its end; left looks in the bin of its start and of its end.
+    scope after its end; left looks in all bins from its start to its end.
     """
-    a = left.withColumn("_bin", F.explode(F.array_distinct(F.array((F.col("start") / scope).cast("int"), (F.col("end") / scope).cast("int")))))
+    a = left.withColumn("_bin", F.explode(F.sequence((F.col("start") / scope).cast("int"), (F.col("end") / scope).cast("int"))))
     b = right.select(
         F.col("_row").alias("_other"),
         F.col("start").alias("_from"),
