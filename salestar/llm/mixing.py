@@ -5,21 +5,23 @@ proportional fitting rakes the cells' token weights to each margin in turn until
 all hold.  A document is then drawn with a probability proportional to its
 cell's weight over the cell's natural share.  A token budget sets how much is
 drawn in all; no cell is raised beyond what it holds, so a scarce one is kept
-whole and does not thin the others.  The largest RANKED values of a
-column have cells of their own and the others share one, so the fit runs on a
-table of bounded size; every document takes part in it.
+whole and does not thin the others.  Every combination of values that occurs has
+a cell of its own.  Up to CELLS_IN_MEMORY cells are fitted in memory, more of
+them by aggregations over their stored table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salestar.plans.storage import new_table_path, write_table
 
-RANKED = 50
-REST = "(other)"
+CELLS_IN_MEMORY = 100_000
+STEPS, TOLERANCE = 200, 1e-4
 BUDGET = 0.6
 MARGINS = ("source", "lang", "topic")
 TEMPER = {"source": 0.9, "lang": 0.9, "topic": 0.9}
@@ -44,23 +46,36 @@ def topic_of(text: Column) -> Column:
     return F.transform(F.array(top), lambda t: F.when(t["n"] > 0, t["name"]).otherwise("general"))[0]
 
 
-def reachable(goals: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """Goals scaled to sum to 1, none above its room; what does not fit goes to the others in proportion."""
+def full_level(split: Callable[[float], tuple[float, float]]) -> float:
+    """The factor at which a margin's goals, none above its room, sum to 1 or all rooms are full.
+
+    split gives, for a factor, the room of the values that are full and the goals of the others.
+    """
     level = 0.0
     while True:
-        full = goals * level >= room
-        free = goals[~full].sum()
-        higher = (1 - room[full & (goals > 0)].sum()) / free if free > 0 else level
-        if higher <= level:
-            return np.where(goals > 0, np.minimum(goals * level, room), 0.0)
+        filled, free = split(level)
+        higher = (1 - filled) / free if free > 0 else level
+        if higher <= level * (1 + 1e-12):
+            return level
         level = higher
 
 
+def reachable(goals: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Goals scaled to sum to 1, none above its room; what does not fit goes to the others in proportion."""
+
+    def split(level: float) -> tuple[float, float]:
+        full = goals * level >= room
+        return room[full & (goals > 0)].sum(), goals[~full].sum()
+
+    return np.minimum(goals * full_level(split), room)
+
+
 def rake(cells: dict[tuple, float], targets: list[dict], steps: int = 200, tolerance: float = 1e-9, most: float = 1e9) -> dict[tuple, float]:
     """Weights of the cells whose sums over each margin equal its target shares.
 
     No cell weighs more than `most` times its natural share; what a value cannot
     take up for this reason, or for want of cells, the margin's others share.
+    The steps end when the sums settle, also where not all targets can hold.
     """
     natural = np.array(list(cells.values()), float)
     natural /= natural.sum() or 1.0
@@ -70,13 +85,15 @@ def rake(cells: dict[tuple, float], targets: list[dict], steps: int = 200, toler
         goals = np.array([target.get(v, 0.0) for v in values], float)
         margins.append((at, reachable(goals, most * np.bincount(at, natural, len(values)))))
     lift = np.ones(len(natural))
+    last = [np.zeros(len(goals)) for _, goals in margins]
     for _ in range(steps):
         moved = 0.0
-        for at, goals in margins:
+        for k, (at, goals) in enumerate(margins):
             sums = np.bincount(at, natural * np.minimum(lift, most), len(goals))
             factors = np.divide(goals, sums, out=np.ones(len(sums)), where=sums > 0)
             lift *= factors[at]
-            moved = max(moved, np.abs(factors - 1).max(initial=0.0))
+            moved = max(moved, np.abs(np.divide(sums - last[k], sums, out=np.zeros(len(sums)), where=sums > 0)).max(initial=0.0))
+            last[k] = sums
         if moved < tolerance:
             break
     return dict(zip(cells, (natural * np.minimum(lift, most)).tolist()))
@@ -88,20 +105,63 @@ def tempered(shares: dict[str, float], exponent: float) -> dict[str, float]:
     return {v: s / sum(lifted.values()) for v, s in lifted.items()}
 
 
-def _cells(counted: DataFrame, margins: tuple[str, ...]) -> tuple[dict[str, list[str]], dict[tuple, float]]:
-    """The ranked values of each margin, and tokens per cell with the other values taken together.
-
-    Tokens per combination of values are stored, so the texts are read once for all of this.
-    """
-    sums = counted.groupBy(*margins).agg(F.sum("_tokens").alias("n"))
-    sums = write_table(sums, new_table_path(counted.sparkSession, "tokens_by_cell"))
-    ranked = {}
-    for m in margins:
-        top = sums.groupBy(m).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), m).limit(RANKED)
-        ranked[m] = [r[m] for r in top.collect()]
-    named = [F.when(F.col(m).isin(ranked[m]), F.col(m)).otherwise(REST).alias(m) for m in margins]
-    rows = sums.select(*named, "n").groupBy(*margins).agg(F.sum("n").alias("n")).collect()
-    return ranked, {tuple(r[m] for m in margins): float(r["n"]) for r in rows}
+def _raked_here(cells: DataFrame, targets: dict[str, dict[str, float]], budget: float) -> DataFrame:
+    """The cells with their rates, raked in memory."""
+    tokens = {tuple(r[m] for m in MARGINS): float(r["n"]) for r in cells.collect()}
+    total = sum(tokens.values()) or 1.0
+    goals = []
+    for k, m in enumerate(MARGINS):
+        shares: dict[str, float] = {}
+        for c, n in tokens.items():
+            shares[c[k]] = shares.get(c[k], 0.0) + n / total
+        goals.append(targets.get(m) or tempered(shares, TEMPER[m]))
+    raked = rake(tokens, goals, STEPS, TOLERANCE, 1 / budget)
+    rows = [(*c, budget * raked[c] * total / n if n > 0 else 1.0) for c, n in tokens.items()]
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, ", ".join(f"{m} string" for m in MARGINS) + ", rate double"))
+
+
+def _raked_in_tables(cells: DataFrame, targets: dict[str, dict[str, float]], budget: float) -> DataFrame:
+    """The same rates for any number of cells: each step aggregates the stored cells and stores one factor per value."""
+    spark = cells.sparkSession
+    stored = lambda table: write_table(table, new_table_path(spark, "mixture_factors"))
+    total = float(cells.agg(F.sum("n")).first()[0] or 1)
+    factors = {}
+    for m in MARGINS:
+        values = cells.groupBy(m).agg((F.sum("n") / total / budget).alias("room"))
+        if targets.get(m):
+            given = spark.createDataFrame([(v, float(t)) for v, t in targets[m].items()], f"{m} string, goal double")
+            values = values.join(given, m, "left").fillna(0.0, ["goal"])
+        else:
+            values = values.withColumn("goal", F.pow(F.col("room") * budget, F.lit(TEMPER[m])))
+        values = stored(values)
+
+        def split(level: float, values=values) -> tuple[float, float]:
+            full = F.col("goal") * level >= F.col("room")
+            filled = F.sum(F.when(full & (F.col("goal") > 0), F.col("room")).otherwise(0.0))
+            return tuple(x or 0.0 for x in values.agg(filled, F.sum(F.when(~full, F.col("goal")).otherwise(0.0))).first())
+
+        goal = F.least(F.col("goal") * full_level(split), "room")
+        factors[m] = stored(values.select(m, goal.alias("goal"), F.lit(1.0).alias("factor"), F.lit(0.0).alias("last")))
+
+    def lifted() -> DataFrame:
+        table = cells.withColumn("lift", F.lit(1.0))
+        for m in MARGINS:
+            table = table.join(factors[m].select(m, "factor"), m).withColumn("lift", F.col("lift") * F.col("factor")).drop("factor")
+        return table
+
+    for _ in range(STEPS):
+        moved = 0.0
+        for m in MARGINS:
+            sums = lifted().groupBy(m).agg(F.sum(F.col("n") / total * F.least("lift", F.lit(1 / budget))).alias("sum"))
+            change = F.when(F.col("sum") > 0, F.col("goal") / F.col("sum")).otherwise(1.0)
+            settled = F.when(F.col("sum") > 0, F.abs(1 - F.col("last") / F.col("sum"))).otherwise(0.0)
+            step = factors[m].join(sums, m)
+            factors[m] = stored(step.select(m, "goal", (F.col("factor") * change).alias("factor"), F.col("sum").alias("last"), settled.alias("moved")))
+            moved = max(moved, factors[m].agg(F.max("moved")).first()[0] or 0.0)
+        if moved < TOLERANCE:
+            break
+    rate = F.when(F.col("n") > 0, F.least(F.col("lift") * budget, F.lit(1.0))).otherwise(1.0)
+    return stored(lifted().select(*MARGINS, rate.alias("rate")))
 
 
 def mix_documents(
@@ -124,26 +184,16 @@ def mix_documents(
     Columns named topic, n_tokens or probability are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    cell = {"_source": F.coalesce("source", F.lit("unknown")), "_lang": F.coalesce("lang", F.lit("unknown")), "_topic": topic_of(body)}
-    counted = documents.withColumns(cell | {"_tokens": F.regexp_count(body, F.lit(r"\S++")).cast("long")})
-    margins = tuple(cell)
-    ranked, cells = _cells(counted.select(*margins, "_tokens"), margins)
-    total = sum(cells.values()) or 1.0
-    goals = []
-    for k, m in enumerate(MARGINS):
-        shares: dict[str, float] = {}
-        for c, n in cells.items():
-            shares[c[k]] = shares.get(c[k], 0.0) + n / total
-        goals.append((targets or {}).get(m) or tempered(shares, TEMPER[m]))
-    raked = rake(cells, goals, most=1 / budget)
-    rows = [(*c, budget * raked[c] * total / n if n > 0 else 1.0) for c, n in cells.items()] or [(*margins, 1.0)]
-    keys = [f"_cell{m}" for m in margins]
-    rates = documents.sparkSession.createDataFrame(rows, ", ".join(f"{k} string" for k in keys) + ", _rate double")
-    named = [F.when(F.col(m).isin(ranked[m]), F.col(m)).otherwise(REST) == F.col(k) for m, k in zip(margins, keys)]
+    cell = {"source": F.coalesce("source", F.lit("unknown")), "lang": F.coalesce("lang", F.lit("unknown")), "topic": topic_of(body)}
+    counted = documents.withColumns({f"_{m}": c for m, c in cell.items()} | {"_tokens": F.regexp_count(body, F.lit(r"\S++")).cast("long")})
+    cells = counted.groupBy(*[F.col(f"_{m}").alias(m) for m in MARGINS]).agg(F.sum("_tokens").alias("n"))
+    cells = write_table(cells, new_table_path(documents.sparkSession, "tokens_by_cell"))
+    raked = _raked_here if cells.count() <= CELLS_IN_MEMORY else _raked_in_tables
+    rates = raked(cells, targets or {}, budget).select(*[F.col(m).alias(f"_{m}") for m in MARGINS], F.col("rate").alias("_rate"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(doc_id)), F.lit(1 << 40)) / float(1 << 40)
     kept = [c for c in documents.columns if c not in ("topic", "n_tokens", "probability")]
     return (
-        counted.join(F.broadcast(rates), named)
+        counted.join(rates, [f"_{m}" for m in MARGINS])
         .filter((draw < F.col("_rate")) | (F.col("_tokens") == 0))
         .select(*kept, F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"), F.col("_rate").alias("probability"))
     )
