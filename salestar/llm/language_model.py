@@ -28,6 +28,8 @@ VOCABULARY = 49408
 PASSES = 2
 SHIPPED_WORDS = 1_000_000
 NEIGHBOURS = 32
+# Windows take about forty times the bytes of their text, so texts are read in small runs.
+RUN_BYTES = 1 << 20
 
 
 def training_part(doc_id):
@@ -64,7 +66,7 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _closed(texts: pa.Array, tokenizer: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of ids in which every text is followed by the end id."""
-    for first, ids, ends in encode_texts(texts, tokenizer):
+    for first, ids, ends in encode_texts(texts, tokenizer, RUN_BYTES):
         yield first, np.insert(ids, ends[1:], END), ends + np.arange(len(ends))
 
 
@@ -136,9 +138,8 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
 
     learn_from is a boolean column of the documents to learn from.  Tokens of the
     counts are words and one end per text; NULL counts as an empty text, which
-    has the end alone.  base_score sums log10((c+1) / (N (V+1))) over a text's
-    tokens, c being a token's count among N training tokens, V of them distinct;
-    without training texts N counts as 1.
+    has the end alone.  base_score sums log10((c + 1) / (N + V + 1)) over a text's
+    tokens, c being a token's count among N training tokens, V of them distinct.
     """
     spark = documents.sparkSession
     ship(spark)
@@ -188,7 +189,7 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
         tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + end_log - tokens * float(np.log10(max(total, 1)) + np.log10(distinct + 1))).alias("base_score"),
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + end_log - tokens * float(np.log10(total + distinct + 1))).alias("base_score"),
         "score",
     )
 

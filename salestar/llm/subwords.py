@@ -101,8 +101,8 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_texts(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, ids, ends) for runs of texts; ends has each text's end within ids, after a leading 0."""
+def encode_texts(texts: pa.Array, path: str, run_bytes: int = 1 << 23) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, ends) for runs of about run_bytes of text; ends has each text's end within ids, after a leading 0."""
     encoder = word_encoder(path)
-    for first, run in slices(texts, 1 << 23):
+    for first, run in slices(texts, run_bytes):
         yield first, *encoder.encode(run)
