@@ -8,7 +8,7 @@ customer_id and they are joined one to one.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -170,15 +170,17 @@ def lifecycle_segment(summary: DataFrame) -> DataFrame:
     )
 
 
-def first_last_purchase(summary: DataFrame) -> DataFrame:
-    """First and last line (any movement) of each known customer: date and store label."""
-    return summary.filter(F.col("first_seen").isNotNull()).select(
-        "customer_id",
-        F.col("first_seen.order_date").alias("first_date"),
-        F.col("last_seen.order_date").alias("last_date"),
-        F.col("first_seen.store_label").alias("first_store_label"),
-        F.col("last_seen.store_label").alias("last_store_label"),
-    )
+def first_last_purchase(summary: DataFrame, days: DataFrame) -> DataFrame:
+    """First and last line (any movement) of each known customer: date and store label.
+
+    The summary tells the lines by number; their date and label are looked up in
+    the order-day rows.  Each number belongs to one row, so no key is frequent.
+    """
+    found = summary.filter(F.col("first_seen").isNotNull()).select("customer_id", "first_seen", "last_seen")
+    for end in ("first", "last"):
+        seen = days.select(f"{end}_seen", F.col("order_date").alias(f"{end}_date"), F.col("store_label").alias(f"{end}_store_label"))
+        found = found.join(seen, f"{end}_seen")
+    return found.select("customer_id", "first_date", "last_date", "first_store_label", "last_store_label")
 
 
 def retention_flags(
@@ -186,19 +188,19 @@ def retention_flags(
 ) -> DataFrame:
     """retained_N: a purchase event 1 to N days after the first date, for each horizon.
 
-    event_days has one row per (customer_id, day_date) with a sale event, so the
+    event_days has one row per (customer_id, order_date) with a sale event, so the
     join reads at most one row per customer and day.  Only the nearest later
     purchase is kept, and each horizon is one comparison against it.
     """
     later = (
         first_last.select("customer_id", "first_date")
-        .join(event_days.select("customer_id", "day_date"), "customer_id", "left")
+        .join(event_days, "customer_id", "left")
         .groupBy("customer_id")
         .agg(
             F.min(
                 F.when(
-                    F.col("day_date") > F.col("first_date"),
-                    F.datediff("day_date", "first_date"),
+                    F.col("order_date") > F.col("first_date"),
+                    F.datediff("order_date", "first_date"),
                 )
             ).alias("next_gap")
         )
@@ -291,11 +293,16 @@ class ProfileParts:
     """The relations a customer profile is assembled from, built from the order-day rows.
 
     Building them together lets the profile, and any report over its parts,
-    share one scan of the lines and one shuffle of the order-day rows.
+    share one scan of the lines and one shuffle of the order-day rows.  Each part
+    is built when first asked for.
     """
 
     def __init__(
-        self, days: DataFrame, settings: ProfileSettings = ProfileSettings(), materialize: bool = False
+        self,
+        days: DataFrame,
+        settings: ProfileSettings = ProfileSettings(),
+        materialize: bool = False,
+        order_rows: DataFrame | None = None,
     ):
         """materialize=True stores the order-day rows as a Parquet table in the shared work folder.
 
@@ -304,20 +311,50 @@ class ProfileParts:
         and combined once, and every part reads only the stored columns it
         needs.  Reading the table back also cuts the lineage, so a lost
         executor recomputes from the stored rows, not from the lines.
+
+        Where days covers only some customers, order_rows are the order-day rows
+        of all orders that these customers take part in; they decide who owns an
+        order.
         """
         self.settings = settings
         if materialize:
             spark = days.sparkSession
             days = storage.write_table(days, storage.new_table_path(spark, "order_days"))
         self.days = days
-        self.summary = customer_summary(days, settings.anchor_year)
-        self.events = orders.purchase_events(days)
-        self.sequence, self.event_days = orders.sequenced_events(self.events)
-        self.gaps = orders.gaps_from_sequence(self.sequence)
-        self.first_last = first_last_purchase(self.summary)
-        self.retention = retention_flags(self.first_last, self.event_days, settings.horizons)
-        self.order_status = order_discount_status(days)
-        self.discount_counts = discount_order_counts(self.order_status)
+        self.order_rows = order_rows or days
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        return customer_summary(self.days, self.settings.anchor_year)
+
+    @cached_property
+    def events(self) -> DataFrame:
+        return orders.purchase_events(self.days)
+
+    @cached_property
+    def sequence(self) -> DataFrame:
+        return orders.sequenced_events(self.events)
+
+    @cached_property
+    def gaps(self) -> DataFrame:
+        return orders.gaps_from_sequence(self.sequence)
+
+    @cached_property
+    def first_last(self) -> DataFrame:
+        return first_last_purchase(self.summary, self.days)
+
+    @cached_property
+    def retention(self) -> DataFrame:
+        event_days = self.days.filter(F.col("has_customer") & F.col("has_sale")).select("customer_id", "order_date").distinct()
+        return retention_flags(self.first_last, event_days, self.settings.horizons)
+
+    @cached_property
+    def order_status(self) -> DataFrame:
+        return order_discount_status(self.order_rows)
+
+    @cached_property
+    def discount_counts(self) -> DataFrame:
+        return discount_order_counts(self.order_status)
 
     def segments(self) -> DataFrame:
         """Profile columns that come from the per-customer summary alone.
@@ -326,46 +363,39 @@ class ProfileParts:
         activity, lifecycle flags and segment: the same rows and values as the
         full profile, without the joins that add gaps, retention and discounts.
         """
-        return (
-            self.summary.withColumn("customer_count", F.lit(1))
-            .withColumns(activity_columns())
-            .withColumns(lifecycle_columns())
-            .withColumn("segment", segment_column())
-            .drop("first_seen", "last_seen")
-        )
+        return _with_segments(self.summary)
 
     def retention_by_first_date(self) -> DataFrame:
         """First date, first store and retention flags for every customer with lines of a known customer."""
         return self.first_last.select("customer_id", "first_date", "first_store_label").join(self.retention, "customer_id", "left")
 
+    def with_lasting(self, customers: DataFrame) -> DataFrame:
+        """customers with the profile columns that hold for any anchor year: gap, first and last purchase, retention, discounts."""
+        parts = (average_purchase_gap(self.gaps), self.first_last, self.retention, self.discount_counts)
+        return reduce(lambda left, right: left.join(right, "customer_id", "left"), parts, customers)
+
     def profile(self) -> DataFrame:
-        s = self.settings
-        retention_defaults = {
-            **{f"retained_{n}": F.coalesce(F.col(f"retained_{n}"), F.lit(False)) for n in s.horizons},
-            **{f"retained_{n}_count": F.coalesce(F.col(f"retained_{n}_count"), F.lit(0)) for n in s.horizons},
-        }
-        base = (
-            self.summary.withColumn("customer_count", F.lit(1))
-            .withColumns(activity_columns())
-            .withColumns(lifecycle_columns())
-            .withColumn("segment", segment_column())
-            .withColumns(
-                {
-                    "first_date": F.col("first_seen.order_date"),
-                    "last_date": F.col("last_seen.order_date"),
-                    "first_store_label": F.col("first_seen.store_label"),
-                    "last_store_label": F.col("last_seen.store_label"),
-                }
-            )
-        )
-        joined = (
-            base.join(average_purchase_gap(self.gaps), "customer_id", "left")
-            .join(self.retention, "customer_id", "left")
-            .join(self.discount_counts, "customer_id", "left")
-            .withColumns(retention_defaults)
-            .withColumns(discount_affinity_columns(s.threshold))
-        )
-        return joined.select(*profile_columns(s.horizons))
+        return assemble_profile(self.with_lasting(self.summary), self.settings)
+
+
+def _with_segments(summary: DataFrame) -> DataFrame:
+    return (
+        summary.withColumn("customer_count", F.lit(1))
+        .withColumns(activity_columns())
+        .withColumns(lifecycle_columns())
+        .withColumn("segment", segment_column())
+        .drop("first_seen", "last_seen")
+    )
+
+
+def assemble_profile(summary: DataFrame, settings: ProfileSettings) -> DataFrame:
+    """The profile from one anchor year's summary, joined with the columns that hold for any year."""
+    retention_defaults = {
+        **{f"retained_{n}": F.coalesce(F.col(f"retained_{n}"), F.lit(False)) for n in settings.horizons},
+        **{f"retained_{n}_count": F.coalesce(F.col(f"retained_{n}_count"), F.lit(0)) for n in settings.horizons},
+    }
+    columns = {**retention_defaults, **discount_affinity_columns(settings.threshold)}
+    return _with_segments(summary).withColumns(columns).select(*profile_columns(settings.horizons))
 
 
 def customer_profile(days: DataFrame, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
@@ -374,9 +404,16 @@ def customer_profile(days: DataFrame, settings: ProfileSettings = ProfileSetting
 
 
 def profile_history(days: DataFrame, anchor_years: tuple[int, ...]) -> DataFrame:
-    """The profile of every customer for each anchor year, with an anchor_year column first."""
+    """The profile of every customer for each anchor year, with an anchor_year column first.
+
+    What does not depend on the year is computed and stored once.
+    """
+    spark = days.sparkSession
+    lasting = ProfileParts(days).with_lasting(days.select("customer_id").distinct())
+    lasting = storage.write_table(lasting, storage.new_table_path(spark, "lasting_profile"))
     profiles = [
-        customer_profile(days, ProfileSettings(anchor_year=year)).select(F.lit(year).alias("anchor_year"), "*") for year in anchor_years
+        assemble_profile(customer_summary(days, year).join(lasting, "customer_id"), ProfileSettings(anchor_year=year)).select(F.lit(year).alias("anchor_year"), "*")
+        for year in anchor_years
     ]
     return reduce(DataFrame.unionByName, profiles)
 

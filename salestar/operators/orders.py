@@ -1,37 +1,53 @@
 """Purchase events, their sequence per customer and the days between purchases.
 
 A customer's history can be huge (a walk-in account holds a large share of all
-lines), so nothing here windows over a whole customer's events.  Events are
-ranked inside (customer, day) groups, which split even the largest customer into
-one group per calendar day; one small row per (customer, day) then carries the
-running count of earlier events and the last order of the day before.  The
-per-day table has at most one row per day of the date range for any customer,
-so its customer window stays bounded.
+lines, many of them undated), so no window here spans a whole customer.  The
+events are sorted once into a stored table, whose parts Spark cuts by size, also
+within a customer.  They are numbered within their part; a small table with one
+row per part carries on the count and the last event of a customer who
+continues from one part into the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.config import SALE
+from salestar.plans.storage import new_table_path, write_table
+
+# monotonically_increasing_id counts rows within a part in its lower 33 bits.
+PART_BITS = 33
 
-# Day number standing for a NULL date: below every representable date, so it
-# sorts first the way NULL dates do, and it keeps the join key non-NULL.
-NULL_DAY = -(2**31)
+
+def line_moment(order_date: Column, order_ts: Column, line_id: Column) -> Column:
+    """A number that sorts lines by (order_date, order_ts, line_id), NULLs first.
+
+    Days count from 1 at 0001-01-01, with 86,401 ticks each: one for lines without
+    a time and one per second; the line id fills the lowest 64 bits.  Hash
+    aggregation can keep the least and greatest of such numbers, which it cannot
+    for structs.
+    """
+    second = (F.hour(order_ts) * 60 + F.minute(order_ts)) * 60 + F.second(order_ts)
+    day = F.unix_date(order_date).cast("bigint") + 719_163
+    tick = F.coalesce(day * 86_401 + F.coalesce(second + 1, F.lit(0)), F.lit(0)).cast("decimal(13,0)")
+    return tick * F.lit(Decimal(1 << 64)) + line_id.cast("decimal(20,0)") + F.lit(Decimal(1 << 63))
 
 
 def order_days(fact: DataFrame) -> DataFrame:
-    """Pre-aggregate the fact to one row per (customer_id, has_customer, order_id, order_date).
+    """Pre-aggregate the fact per (customer_id, has_customer, order_id, order_date, store_label).
 
     Every customer-level relation is an associative reduction of these rows, so
-    the lines are scanned and shuffled once, already combined map-side.
-    Columns: the four keys, sums of net_revenue, gross_revenue and return_value,
-    has_sale, has_discount, first_discount_line, first_line, and the least and
-    greatest line by (order_date, order_ts, line_id) with its store_label.
+    the lines are scanned and shuffled once, already combined map-side, and rows
+    of further lines can simply be appended.  Columns: the five keys, sums of
+    net_revenue, gross_revenue and return_value, has_sale, has_discount,
+    first_discount_line, first_line, and first_seen and last_seen, the least and
+    greatest line_moment.
     """
-    line = F.struct("order_date", "order_ts", "line_id", "store_label")
-    return fact.groupBy("customer_id", "has_customer", "order_id", "order_date").agg(
+    lines = fact.withColumn("moment", line_moment(F.col("order_date"), F.col("order_ts"), F.col("line_id")))
+    return lines.groupBy("customer_id", "has_customer", "order_id", "order_date", "store_label").agg(
         F.sum("net_revenue").alias("net_revenue"),
         F.sum("gross_revenue").alias("gross_revenue"),
         F.sum("return_value").alias("return_value"),
@@ -39,8 +55,8 @@ def order_days(fact: DataFrame) -> DataFrame:
         F.max("has_discount").alias("has_discount"),
         F.min(F.when(F.col("has_discount"), F.col("line_id"))).alias("first_discount_line"),
         F.min("line_id").alias("first_line"),
-        F.min(line).alias("first_seen"),
-        F.max(line).alias("last_seen"),
+        F.min("moment").alias("first_seen"),
+        F.max("moment").alias("last_seen"),
     )
 
 
@@ -49,70 +65,52 @@ def purchase_events(days: DataFrame) -> DataFrame:
 
     NULL order ids and dates are values of their own.
     """
-    return days.filter(F.col("has_customer") & F.col("has_sale")).select(
-        "customer_id", "order_id", "order_date"
-    )
-
+    return days.filter(F.col("has_customer") & F.col("has_sale")).select("customer_id", "order_id", "order_date").distinct()
 
-def _ranked_in_day(events: DataFrame) -> DataFrame:
-    day_no = F.coalesce(F.unix_date("order_date"), F.lit(NULL_DAY))
-    in_day = Window.partitionBy("customer_id", "day_no").orderBy(F.col("order_id").asc_nulls_first())
-    return events.withColumn("day_no", day_no).select(
-        "customer_id",
-        "order_id",
-        "order_date",
-        "day_no",
-        F.row_number().over(in_day).alias("day_pos"),
-        F.lag("order_id").over(in_day).alias("prev_in_day"),
-    )
 
-
-def _day_offsets(ranked: DataFrame) -> DataFrame:
-    per_day = ranked.groupBy("customer_id", "day_no").agg(
-        F.count(F.lit(1)).alias("day_events"),
-        F.max("order_id").alias("day_last_order"),
-        F.max("order_date").alias("day_date"),
-    )
-    by_day = Window.partitionBy("customer_id").orderBy("day_no")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select(
+def _carried_over(ordered: DataFrame) -> DataFrame:
+    """For each part, how often the customer who ends the parts before it was seen there, and that customer's last event."""
+    last = ordered.groupBy("part").agg(F.max("place").alias("place"))
+    ends = ordered.join(F.broadcast(last), ["part", "place"])
+    sizes = ordered.join(F.broadcast(ends.select("part", "customer_id")), ["part", "customer_id"]).groupBy("part", "customer_id").agg(F.count("place").alias("n"))
+    return ends.join(sizes, ["part", "customer_id"]).select(
         "customer_id",
-        "day_no",
-        "day_date",
-        F.coalesce(F.sum("day_events").over(earlier), F.lit(0)).alias("offset"),
-        F.lag("day_date").over(by_day).alias("prev_day_date"),
-        F.lag("day_last_order").over(by_day).alias("prev_day_last_order"),
+        F.lead("part").over(Window.orderBy("part")).alias("part"),
+        F.sum("n").over(Window.partitionBy("customer_id").orderBy("part")).alias("earlier"),
+        F.col("order_id").alias("last_id"),
+        F.col("order_date").alias("last_date"),
     )
 
 
-def sequenced_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number events per customer by (order_date, order_id), NULLs first.
+def sequenced_events(events: DataFrame) -> DataFrame:
+    """Events with order_seq, their number per customer by (order_date, order_id), NULLs first.
 
-    Returns the events with order_seq and the previous event's order and date,
-    plus the per-day table (customer_id, day_date, ...) used by retention.
+    prev_id and prev_date are the order and date of the event before.  The sorted
+    events are stored, so this runs when called.
     """
-    ranked = _ranked_in_day(events)
-    offsets = _day_offsets(ranked)
-    joined = ranked.join(offsets.drop("day_date"), ["customer_id", "day_no"], "inner")
-    first_in_day = F.col("day_pos") == 1
-    seq = (F.col("offset") + F.col("day_pos")).cast("int")
-    out = joined.select(
+    ordered = events.sort("customer_id", "order_date", "order_id").withColumn("place", F.monotonically_increasing_id())
+    ordered = write_table(ordered, new_table_path(events.sparkSession, "ordered_events")).withColumn("part", F.shiftright("place", PART_BITS))
+    in_part = Window.partitionBy("part", "customer_id").orderBy("place")
+    numbered = ordered.select(
+        "*",
+        F.row_number().over(in_part).alias("nth"),
+        F.lag("order_id").over(in_part).alias("id_before"),
+        F.lag("order_date").over(in_part).alias("date_before"),
+    )
+    first = F.col("nth") == 1
+    return numbered.join(F.broadcast(_carried_over(ordered)), ["part", "customer_id"], "left").select(
         "customer_id",
         "order_id",
         "order_date",
-        seq.alias("order_seq"),
-        F.when(first_in_day, F.col("prev_day_last_order"))
-        .otherwise(F.col("prev_in_day"))
-        .alias("prev_id"),
-        F.when(first_in_day, F.col("prev_day_date")).otherwise(F.col("order_date")).alias("prev_date"),
+        (F.col("nth") + F.coalesce("earlier", F.lit(0))).cast("int").alias("order_seq"),
+        F.when(first, F.col("last_id")).otherwise(F.col("id_before")).alias("prev_id"),
+        F.when(first, F.col("last_date")).otherwise(F.col("date_before")).alias("prev_date"),
     )
-    return out, offsets
 
 
 def purchase_sequence(events: DataFrame) -> DataFrame:
     """order_seq: position from 1 of each event in its customer's history."""
-    seq, _ = sequenced_events(events)
-    return seq.select("customer_id", "order_id", "order_date", "order_seq")
+    return sequenced_events(events).select("customer_id", "order_id", "order_date", "order_seq")
 
 
 def order_gaps(events: DataFrame) -> DataFrame:
@@ -122,8 +120,7 @@ def order_gaps(events: DataFrame) -> DataFrame:
     customer's first event and whenever the previous event has the same order
     or either order id is NULL; there is no search further back.
     """
-    seq, _ = sequenced_events(events)
-    return gaps_from_sequence(seq)
+    return gaps_from_sequence(sequenced_events(events))
 
 
 def gaps_from_sequence(seq: DataFrame) -> DataFrame:

@@ -40,16 +40,21 @@ def test_filters_reach_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(store,E-commerce\)", plan)
 
 
-def test_purchase_sequence_never_windows_a_whole_customer_over_events(spark, sf001):
+def test_purchase_sequence_never_windows_a_whole_customer(spark, sf001):
     plan = physical(star.profile_parts(spark, sf001).gaps)
     rankings = re.findall(r"row_number\(\) windowspecdefinition\(([^)]*)\)", plan)
     assert rankings
     for spec in rankings:
-        assert re.match(r"customer_id#\d+, day_no#\d+", spec), spec
+        assert re.match(r"part#\d+L?, customer_id#\d+", spec), spec
+
+
+def test_lines_are_combined_by_hash_not_by_sorting(spark, sf001):
+    plan = physical(star.order_days(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_profile_reads_the_stored_order_days_not_the_lines(spark, sf001):
     plan = physical(star.customer_profile(spark, sf001))
     locations = re.findall(r"FileScan parquet.*?Location: [^\[]*\[([^\],]*)", plan)
-    assert locations
-    assert all("order_days" in loc and "order_lines" not in loc for loc in locations)
+    assert any("order_days" in loc for loc in locations)
+    assert all("order_days" in loc or "ordered_events" in loc for loc in locations)
