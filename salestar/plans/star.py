@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salestar.config import ProfileSettings
 from salestar.operators import customers, dimensions, fact, orders
-from salestar.plans import publish
+from salestar.plans import increments, publish
 from salestar.plans.loading import DEFAULT_SINCE, warehouse
 from salestar.plans.storage import new_table_path, write_table
-from salestar.sources.tables import read_sheet_files, read_sheet_rows, read_staging
+from salestar.sources.tables import read_sheet_files, read_sheet_rows, read_staging, staging_path
 
 
 def staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,8 +231,10 @@ def sku_category_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 # Publication of the star schema.
 
 def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Register the six relations over the current staging as views; return their row counts."""
-    return publish.register_views(read_staging(spark, folder))
+    """Store the six relations over the current staging, register them as views and return their row counts."""
+    root = f"{warehouse(spark, folder)}/views"
+    publish.refresh_from_lines(spark, [staging_path(folder)], root)
+    return publish.register_views(spark, root)
 
 
 def star_root(spark: SparkSession, folder: str) -> str:
@@ -245,12 +247,12 @@ def refresh_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_and_refresh(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Append workbooks modified after `since` to the staging table and refresh all relations over both."""
-    return publish.append_and_refresh(
+    """Append workbooks modified after `since` to the staging table and bring all relations up to date."""
+    return increments.append_and_refresh(
         spark,
         read_sheet_files(spark, folder),
         read_sheet_rows(spark, folder),
-        read_staging(spark, folder),
+        staging_path(folder),
         f"{warehouse(spark, folder)}/appended_star",
         since,
     )

@@ -12,10 +12,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def staging_columns(lines: DataFrame) -> DataFrame:
+    """The staging columns of lines, in order and with their types."""
+    return lines.select(*[lines[f.name].cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+
+
+def staging_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/order_lines.parquet"
+
+
 def read_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table, one row per order line, with the staging column types."""
-    df = read_table(spark, folder, "order_lines")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields])
+    return staging_columns(spark.read.parquet(staging_path(folder)))
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

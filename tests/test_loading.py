@@ -10,7 +10,8 @@ from xml.sax.saxutils import escape
 import pytest
 from pyspark.sql import functions as F
 
-from salestar.plans import publish
+from salestar.config import ProfileSettings
+from salestar.plans import increments, publish
 from salestar.schema import FEED_SCHEMA, SHEET_ROWS_SCHEMA, STAGING_SCHEMA
 from salestar.sources import cells, feed, jdbc, load
 from salestar.sources.line_ids import assign_line_ids
@@ -127,11 +128,17 @@ def test_append_and_refresh_publishes_one_state(spark, tmp_path):
     rows = sheet(spark, [("a.xlsx", 1, row), ("a.xlsx", 2, row[:2] + ["2"] + row[3:])])
     d = Decimal(3)
     staging = spark.createDataFrame([(9, "O0", "2024-01-01 00:00:00", "1", "S", "P", "K", "C", d, d, d, 1, 0)], STAGING_SCHEMA)
+    staging.write.parquet(str(tmp_path / "lines"))
     for _ in range(2):
-        got = {r["relation"]: (r["row_count"], r["net_revenue"]) for r in publish.append_and_refresh(spark, files, rows, staging, str(tmp_path)).collect()}
+        totals = increments.append_and_refresh(spark, files, rows, str(tmp_path / "lines"), str(tmp_path / "star"))
+        got = {r["relation"]: (r["row_count"], r["net_revenue"]) for r in totals.collect()}
         assert got["staging"] == (3, None) and got["dim_customer"] == (2, None)
         assert got["sales_fact"] == (3, Decimal("35.0000")) and got["customer_profile"][1] == Decimal("35.0000")
-    assert sorted(r["line_id"] for r in publish.published_tables(spark, str(tmp_path))["staging"].collect()) == [9, 10, 11]
+    assert sorted(r["line_id"] for r in publish.published_tables(spark, str(tmp_path / "star"))["staging"].collect()) == [9, 10, 11]
+    other = ProfileSettings(anchor_year=2023)
+    increments.append_and_refresh(spark, files, rows, str(tmp_path / "lines"), str(tmp_path / "star"), settings=other)
+    profile = publish.published_tables(spark, str(tmp_path / "star"))["customer_profile"]
+    assert profile.count() == 2 and profile.filter("is_new").count() == 0
 
 def _write_xlsx(path, rows):
     # A minimal made-up workbook: inline strings, one sheet plus an unrelated second sheet.
