@@ -78,13 +78,14 @@ def merge_line_feed(spark: SparkSession, folder: str) -> DataFrame:
     return storage.write_table(merged, storage.new_table_path(spark, "merged_staging"))
 
 
-def export_staging_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
-    """Copy staging into a database table STAGING, replacing its contents in one transaction.
-
-    Without a url this uses an in-memory Derby database inside the Spark JVM
-    (no server), which only this process can see.
-    """
+def database(folder: str, url: str | None) -> tuple[str, dict[str, str]]:
+    """url and connection properties; without a url, an in-memory Derby database of the Spark JVM, which only this process sees."""
     target = url or f"jdbc:derby:memory:salestar_{hashlib.sha1(folder.encode()).hexdigest()[:8]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby") else {}
+    return target, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if target.startswith("jdbc:derby") else {}
+
+
+def export_staging_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Copy staging into a database table STAGING, replacing its contents in one transaction."""
+    target, props = database(folder, url)
     out = jdbc.export_jdbc(read_staging(spark, folder), target, "STAGING", props, key="line_id")
     return out.select([F.col(c).alias(c.lower()) for c in out.columns])

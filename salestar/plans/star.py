@@ -7,13 +7,17 @@ work folder and return the table read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salestar.config import ProfileSettings
 from salestar.operators import customers, dimensions, fact, orders
 from salestar.plans import increments, publish
-from salestar.plans.loading import DEFAULT_SINCE, warehouse
+from salestar.plans.loading import DEFAULT_SINCE, database, warehouse
 from salestar.plans.storage import new_table_path, write_table
+from salestar.sources import jdbc
 from salestar.sources.tables import read_sheet_files, read_sheet_rows, read_staging, staging_path
 
 
@@ -237,6 +241,22 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
     return publish.register_views(spark, root)
 
 
+def publish_star_database(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """Copy the six relations over the current staging to database tables, replaced together.
+
+    Returns table_name, row_count and net_revenue as the database reports them.
+    """
+    root = f"{warehouse(spark, folder)}/database"
+    publish.refresh_from_lines(spark, [staging_path(folder)], root)
+    tables = {name: df for name, df in publish.published_tables(spark, root).items() if name != "staging"}
+    target, props = database(folder, url)
+    jdbc.replace_tables(tables, target, props)
+    totals = (
+        jdbc.table_total(spark, target, name, publish.REVENUE_COLUMNS.get(name), props).select(F.lit(name).alias("table_name"), "*") for name in tables
+    )
+    return reduce(DataFrame.unionByName, totals)
+
+
 def star_root(spark: SparkSession, folder: str) -> str:
     return f"{warehouse(spark, folder)}/star"
 
