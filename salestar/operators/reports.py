@@ -131,9 +131,16 @@ def discount_by_store(fact: DataFrame) -> DataFrame:
 
 
 def repeated_line_groups(staging: DataFrame, columns) -> DataFrame:
-    """Groups of two or more lines equal in every given column (NULL equal to NULL)."""
+    """Groups of two or more lines equal in every given column (NULL equal to NULL).
+
+    Lines are first counted by a hash of the columns, so only those that may
+    repeat are grouped by their values and have their ids collected.
+    """
+    hashed = staging.withColumn("_hash", F.xxhash64(*columns))
+    several = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
     return (
-        staging.groupBy(*columns)
+        hashed.join(several, "_hash", "left_semi")
+        .groupBy(*columns)
         .agg(
             F.min("line_id").alias("first_line_id"),
             F.count(F.lit(1)).alias("line_count"),

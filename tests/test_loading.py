@@ -215,6 +215,17 @@ def test_merge_feed_latest_change_wins_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
+def test_exponent_codes_keep_every_digit(spark):
+    codes = {
+        "1.0007037E7": "10007037", "1E30": "1" + "0" * 30, "1.5E-12": "0.0000000000015", "-2.50e1": "-25", "12.345E1": "123.45", "007E1": "70",
+        "0.000E99999999999": "0", "-0E3": "0", "1E99999999999": None, "1E250": None, "12345678901234567890123456789012345.5E1": "123456789012345678901234567890123455",
+    }
+    row = ["O", "2024-01-02", None, "S", "P", "K", "C", "1", "1", "1", "1", "0"]
+    rows = sheet(spark, [("a.xlsx", k, row[:2] + [c] + row[3:]) for k, c in enumerate(codes, 1)])
+    got = {r["row_index"]: (r["customer_code"], r["bad_column"]) for r in cells.conform_staging(rows).collect()}
+    assert [got[k] for k in range(1, len(codes) + 1)] == [(v, None if v else "customer_code") for v in codes.values()]
+
+
 def test_jdbc_export_replaces_table(spark):
     url = "jdbc:derby:memory:salestar_test;create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
