@@ -193,3 +193,21 @@ WITH s AS (SELECT store, count(*) AS n FROM order_lines WHERE store IS NOT NULL
 SELECT lower(strip_accents(store)) AS folded_store, count(*) AS variant_count,
   list_sort(list(store)) AS variants, CAST(sum(n) AS BIGINT) AS lines
 FROM s GROUP BY 1 HAVING count(*) >= 2"""
+
+REVENUE_BRIDGE_SQL = FACT + ", " + DIM_PRODUCT + f""",
+p AS (
+  SELECT sku, COALESCE(sum(net_units) FILTER (y = 2023), 0) AS u0, COALESCE(sum(net_units) FILTER (y = 2024), 0) AS u1,
+    COALESCE(sum(gross_revenue) FILTER (y = 2023), 0) AS g0, COALESCE(sum(gross_revenue) FILTER (y = 2024), 0) AS g1,
+    COALESCE(sum(net_revenue) FILTER (y = 2023), 0) AS r0, COALESCE(sum(net_revenue) FILTER (y = 2024), 0) AS r1
+  FROM (SELECT *, year(order_date) AS y FROM sales_fact WHERE net_revenue IS NOT NULL) WHERE y IN (2023, 2024) GROUP BY sku
+), e AS (
+  SELECT *, u0 > 0 AND u1 > 0 AS kept,
+    {_ratio("(u1 - u0) * " + _money_units("r0"), "u0 * 10000", 4)} AS volume,
+    {_ratio("(" + _money_units("g1") + " * u0 - u1 * " + _money_units("g0") + ")", "u0 * 10000", 4)} AS list_price
+  FROM p
+)
+SELECT COALESCE(d.category, 'unknown') AS category, sum(r0) AS revenue_before, sum(r1) AS revenue_after,
+  sum(CASE WHEN kept THEN 0 ELSE r1 - r0 END) AS range_effect, sum(CASE WHEN kept THEN volume ELSE 0 END) AS volume_effect,
+  sum(CASE WHEN kept THEN list_price ELSE 0 END) AS list_price_effect,
+  sum(CASE WHEN kept THEN r1 - r0 - volume - list_price ELSE 0 END) AS discount_effect
+FROM e LEFT JOIN dim_product d ON d.sku = e.sku GROUP BY 1"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salestar.config import ProfileSettings
-from salestar.operators import baskets, customers, dimensions, fact, orders, reports, slips
+from salestar.config import DEFAULT_ANCHOR_YEAR, ProfileSettings
+from salestar.operators import baskets, breakdowns, customers, dimensions, fact, orders, reports, slips
 from salestar.plans import star
 from salestar.plans.storage import new_table_path, write_table
 from salestar.schema import STAGING_COLUMNS
@@ -163,3 +163,18 @@ def segment_by_first_store(spark: SparkSession, folder: str) -> DataFrame:
     parts = star.profile_parts(spark, folder)
     first = parts.first_last.select("customer_id", "first_date", "first_store_label")
     return reports.segment_by_first_store(parts.segments().join(first, "customer_id", "inner"))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, province, category and customer segment with all subtotals, written as a table."""
+    staging = read_staging(spark, folder)
+    segments = star.profile_parts(spark, folder).segments()
+    details = breakdowns.sales_details(fact.with_measures(staging), dimensions.dim_product(staging), segments)
+    details = write_table(details, new_table_path(spark, "sales_details"))
+    return write_table(breakdowns.sales_cube(details), new_table_path(spark, "sales_cube"))
+
+
+def revenue_bridge(spark: SparkSession, folder: str, year: int = DEFAULT_ANCHOR_YEAR) -> DataFrame:
+    """What moved each category's net revenue from the year before to `year`."""
+    staging = read_staging(spark, folder)
+    return breakdowns.revenue_bridge(fact.sales_fact(staging), dimensions.dim_product(staging), year)
