@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 FENCE, STAND_IN = "\ue000", "\ue001"
 SPAN = "struct<kind:string,start:int,end:int,value:string,before:string>"
 CONTEXT = 40
+# Pieces per chunk; even, so that every chunk begins with text between matches.
+CHUNK = 256
 
 
 def find(text: Column, pattern: str, kind: str) -> Column:
@@ -23,12 +25,29 @@ def find(text: Column, pattern: str, kind: str) -> Column:
     another private-use character in its place.
     """
     pieces = F.split(F.regexp_replace(F.replace(text, F.lit(FENCE), F.lit(STAND_IN)), f"({pattern})", f"{FENCE}$1{FENCE}"), FENCE)
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.lit(False).alias("match"),
-        F.lit("").alias("before"),
-        F.expr(f"CAST(array() AS array<{SPAN}>)").alias("found"),
-    )
+    chunks = _once(pieces, lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / CHUNK).cast("int")), lambda c: F.slice(p, c * CHUNK + 1, CHUNK)))
+    return _once(chunks, lambda c: F.flatten(F.zip_with(c, _starts(c), lambda chunk, at: _matches(chunk, at, kind))))
+
+
+def _once(value: Column, use) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _starts(chunks: Column) -> Column:
+    """Where each chunk of pieces begins in the text."""
+    size = lambda chunk: F.aggregate(chunk, F.lit(0), lambda n, piece: n + F.length(piece))
+    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<int>)").alias("starts"))
+    step = lambda seen, chunk: F.struct((seen["at"] + size(chunk)).alias("at"), F.concat(seen["starts"], F.array(seen["at"])).alias("starts"))
+    return F.aggregate(chunks, start, step, lambda seen: seen["starts"])
+
+
+def _matches(pieces: Column, at: Column, kind: str) -> Column:
+    """The spans of every second piece; the first piece begins at `at`.
+
+    Each span added copies those before it, so pieces come in chunks.
+    """
+    start = F.struct(at.alias("at"), F.lit(False).alias("match"), F.lit("").alias("before"), F.expr(f"CAST(array() AS array<{SPAN}>)").alias("found"))
 
     def step(seen: Column, piece: Column) -> Column:
         end = seen["at"] + F.length(piece)
