@@ -16,19 +16,13 @@ key, so readers scan one snapshot plus the batches after it.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salestar.config import SALE
 from salestar.operators import fact
 from salestar.plans import storage
 from salestar.schema import FEED_SCHEMA, STAGING_COLUMNS
-from salestar.functions.shipping import by_value
-
-by_value(__name__)
 
 
 def feed_stream(
@@ -207,61 +201,59 @@ def daily_store_revenue(spark: SparkSession, table: str) -> DataFrame:
 
 # Repeated deliveries dropped while streaming.
 
-DEDUP_OUTPUT = T.StructType(
-    [
-        T.StructField("feed_id", T.LongType()),
-        T.StructField("line_id", T.LongType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-        T.StructField("op", T.StringType()),
-    ]
-)
-DEDUP_STATE = T.StructType(
-    [
-        T.StructField("signature", T.StringType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-        T.StructField("feed_id", T.LongType()),
-    ]
-)
+KEPT_COLUMNS = ("feed_id", "line_id", "arrived_at", "op")
 
 
 def change_signature() -> Column:
-    """Text identifying a change's op and all 12 values (NULL fields omitted, so NULL equals NULL)."""
-    return F.to_json(F.struct("op", *STAGING_COLUMNS))
+    """Digest of a change's op and all 12 values (NULL fields omitted, so NULL equals NULL)."""
+    return F.sha2(F.to_json(F.struct("op", *STAGING_COLUMNS)), 256)
 
 
-def _drop_repeats(key, frames, state):
-    """Per line_id: keep changes whose predecessor differs in op or values."""
-    parts = [f for f in frames if len(f)]
-    if not parts:
-        return
-    pdf = pd.concat(parts, ignore_index=True).sort_values(["arrived_at", "feed_id"])
-    previous = state.get[0] if state.exists else None
-    keep = []
-    for sig in pdf["signature"]:
-        keep.append(sig != previous)
-        previous = sig
-    last = pdf.iloc[-1]
-    state.update((previous, last["arrived_at"], int(last["feed_id"])))
-    kept = pdf[keep]
-    yield kept[["feed_id", "line_id", "arrived_at", "op"]]
+def drop_repeats(changes: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+    """The changes that differ in op or values from the one before them for the same line.
+
+    kept holds changes kept earlier.  A repeat equals the change kept last before
+    it, so those are all that is needed of the past.
+    """
+    signed = changes.select(*KEPT_COLUMNS, change_signature().alias("signature"), F.lit(True).alias("_new"))
+    if kept is not None:
+        known = kept.select(*KEPT_COLUMNS, "signature", F.lit(False).alias("_new"))
+        signed = signed.unionByName(known.join(changes.select("line_id"), "line_id", "left_semi"))
+    before = F.lag("signature").over(Window.partitionBy("line_id").orderBy("arrived_at", "feed_id"))
+    compared = signed.withColumn("_repeat", F.col("signature").eqNullSafe(before))
+    return compared.filter(F.col("_new") & ~F.col("_repeat")).drop("_new", "_repeat")
 
 
 def run_dedup_stream(
     spark: SparkSession, feed_folder: str, table: str, pattern: str = "*.parquet", trigger: dict | None = None
 ):
-    """Append kept (non-repeated) changes to the Parquet table at table/kept."""
-    stream = feed_stream(spark, feed_folder, pattern).select(
-        "feed_id", "line_id", "arrived_at", "op", change_signature().alias("signature")
-    )
-    kept = stream.groupBy("line_id").applyInPandasWithState(
-        _drop_repeats, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = kept.writeStream.format("parquet").outputMode("append").option("path", f"{table}/kept")
+    """Append each batch's changes that are no repeats to the table at table/kept.
+
+    Batches arrive in the order of their changes.  Each is compared with what
+    earlier ones kept: the newest kept change per line in the compacted
+    snapshot, and all kept since.
+    """
+    path = f"{table}/kept"
+
+    def fresh(batch: DataFrame) -> DataFrame:
+        started = _committed_batches(batch.sparkSession, path)
+        return drop_repeats(batch, read_batches(batch.sparkSession, path) if started else None)
+
+    writer = feed_stream(spark, feed_folder, pattern).writeStream.foreachBatch(_batch_writer(path, fresh))
     return _run(writer, f"{table}/_checkpoint", trigger)
 
 
+def compact_dedup(spark: SparkSession, table: str) -> int:
+    """Store the newest kept change per line, which is all that later batches need; kept changes stay."""
+    return compact(spark, f"{table}/kept", "line_id", F.struct("arrived_at", "feed_id"))
+
+
 def kept_changes(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(DEDUP_OUTPUT).parquet(f"{table}/kept")
+    """All changes kept so far, from every committed batch."""
+    batches = _committed_batches(spark, f"{table}/kept")
+    if not batches:
+        return spark.createDataFrame([], FEED_SCHEMA).select(*KEPT_COLUMNS)
+    return spark.read.parquet(*batches.values()).select(*KEPT_COLUMNS)
 
 
 # Earliest sale per customer, tracked with streaming state.
