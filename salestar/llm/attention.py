@@ -11,7 +11,8 @@ import numpy as np
 CLASSES = 64
 WIDTH = 16
 WINDOW, CONTEXT = 32, 8
-BATCH = 512
+BATCH = 128
+RATE, SLOWING = 0.02, 100
 
 
 def windows(classes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,23 +43,28 @@ def new_weights(seed: int = 1) -> dict[str, np.ndarray]:
     return {k: rng.normal(0, 0 if k == "after" else 0.2, s).astype(np.float32) for k, s in shapes.items()}
 
 
-MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
+SEEN = np.tri(WINDOW, dtype=np.float32)[CONTEXT:]
+LIMIT = 60.0
+
+
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """e^x and its sums over the last axis; x is held within LIMIT, so neither overflows nor vanishes."""
+    e = np.exp(np.clip(x, -LIMIT, LIMIT, out=x))
+    return e, e @ np.ones(e.shape[-1], np.float32)
 
 
 def _forward(w: dict, inputs: np.ndarray) -> tuple:
     """Layers for windows of inputs; queries and what follows them start after the context, which predicts nothing."""
-    x = w["symbol"][inputs] + w["place"]
+    x = np.take(w["symbol"], inputs, axis=0)
+    x += w["place"]
     q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
-    score = q @ k.transpose(0, 2, 1)
-    score *= np.float32(WIDTH**-0.5)
-    score += MASK[CONTEXT:]
-    score -= score.max(axis=2, keepdims=True)
-    share = np.exp(score, out=score)
-    share /= share.sum(axis=2, keepdims=True)
+    q *= np.float32(WIDTH**-0.5)
+    share = np.exp(np.clip(q @ k.transpose(0, 2, 1), -LIMIT, LIMIT))
+    share *= SEEN
+    share *= (1 / (share @ np.ones(WINDOW, np.float32)))[:, :, None]
     mixed = share @ v
     logits = mixed @ w["out"]
-    logits += w["after"][inputs[:, CONTEXT:]]
-    logits -= logits.max(axis=2, keepdims=True)
+    logits += np.take(w["after"], inputs[:, CONTEXT:], axis=0)
     return x, q, k, v, share, mixed, logits
 
 
@@ -67,21 +73,29 @@ def log_probabilities(w: dict, inputs: np.ndarray, targets: np.ndarray) -> np.nd
     result = np.zeros(inputs.shape, np.float32)
     for i in range(0, len(inputs), BATCH):
         logits = _forward(w, inputs[i : i + BATCH])[-1]
+        total = _exponentials(logits)[1]
         own = np.take_along_axis(logits, targets[i : i + BATCH, CONTEXT:, None], 2)[:, :, 0]
-        result[i : i + BATCH, CONTEXT:] = own - np.log(np.exp(logits, out=logits).sum(axis=2))
+        result[i : i + BATCH, CONTEXT:] = own - np.log(total)
     return result
 
 
-def train(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray, rate: float = 0.01) -> dict:
-    """Weights after one pass of Adam over the windows."""
-    w = {k: x.copy() for k, x in w.items()}
-    mean, square = ({k: np.zeros_like(x) for k, x in w.items()} for _ in range(2))
-    for step, i in enumerate(range(0, len(inputs), BATCH), 1):
-        for k, g in gradients(w, inputs[i : i + BATCH], targets[i : i + BATCH], valid[i : i + BATCH]).items():
-            mean[k] += 0.1 * (g - mean[k])
-            square[k] += 0.01 * (g * g - square[k])
-            w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-    return w
+class Learner:
+    """Weights that follow the gradients of one batch of windows after another by Adam, in ever smaller steps."""
+
+    def __init__(self, weights: dict, rate: float = RATE):
+        self.weights = {k: x.copy() for k, x in weights.items()}
+        self.mean, self.square = ({k: np.zeros_like(x) for k, x in weights.items()} for _ in range(2))
+        self.rate, self.steps = rate, 0
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> None:
+        for i in range(0, len(inputs), BATCH):
+            self.steps += 1
+            rate = self.rate / (1 + self.steps / SLOWING) ** 0.5
+            for k, g in gradients(self.weights, inputs[i : i + BATCH], targets[i : i + BATCH], valid[i : i + BATCH]).items():
+                self.mean[k] += 0.1 * (g - self.mean[k])
+                self.square[k] += 0.01 * (g * g - self.square[k])
+                step = rate * (self.mean[k] / (1 - 0.9**self.steps))
+                self.weights[k] -= step / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-8)
 
 
 def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -94,18 +108,19 @@ def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the valid targets."""
     x, q, k, v, share, mixed, logits = _forward(w, inputs)
-    targets, valid = targets[:, CONTEXT:], valid[:, CONTEXT:]
-    error = np.exp(logits)
-    error /= error.sum(axis=2, keepdims=True)
-    np.put_along_axis(error, targets[:, :, None], np.take_along_axis(error, targets[:, :, None], 2) - 1, 2)
-    error *= (valid / max(1, valid.sum()))[:, :, None].astype(np.float32)
+    part = (valid[:, CONTEXT:] / max(1, valid[:, CONTEXT:].sum())).astype(np.float32)
+    error, total = _exponentials(logits)
+    error *= (part / total)[:, :, None]
     flat = lambda a: a.reshape(-1, a.shape[-1])
+    flat(error)[np.arange(part.size), targets[:, CONTEXT:].ravel()] -= part.ravel()
     g = {"out": flat(mixed).T @ flat(error), "after": _sums(inputs[:, CONTEXT:].ravel(), flat(error))}
     to_mixed = error @ w["out"].T
-    to_share = to_mixed @ v.transpose(0, 2, 1)
     to_v = share.transpose(0, 2, 1) @ to_mixed
-    to_score = share * (to_share - (to_share * share).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+    to_score = to_mixed @ v.transpose(0, 2, 1)
+    to_score -= np.einsum("btw,btw->bt", to_mixed, mixed)[:, :, None]
+    to_score *= share
     to_q, to_k = to_score @ k, to_score.transpose(0, 2, 1) @ q
+    to_q *= np.float32(WIDTH**-0.5)
     g |= {"query": flat(x[:, CONTEXT:]).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v)}
     to_x = to_k @ w["key"].T + to_v @ w["value"].T
     to_x[:, CONTEXT:] += to_q @ w["query"].T

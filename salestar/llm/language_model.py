@@ -1,10 +1,12 @@
 """Score texts with a causal attention model and with word counts of the whole corpus.
 
 The attention model reads subword ids in overlapping windows and scores each id
-once.  It is trained where the data lies: every partition runs a pass over its
-training texts from the same weights, and the results are averaged.  The model
-and the word baseline both learn from every training text.  Counts of the most frequent words travel
-to all tasks; occurrences of the others are joined with the counts table.
+once.  It is trained where the data lies: every partition runs through its
+training texts from the same weights, and the results are averaged.  An eighth of
+the texts is learned first, which gives the partitions a common start for the
+others.  The model and the word baseline both learn from every training text.
+Counts of the most frequent words travel to all tasks; occurrences of the others
+are joined with the counts table.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from salestar.plans.storage import new_table_path, write_table
 
 END = 49407
 VOCABULARY = 49408
-PASSES = 2
+FIRST_PART = 8
 SHIPPED_WORDS = 1_000_000
 NEIGHBOURS = 32
 # Windows take about forty times the bytes of their text, so texts are read in small runs.
@@ -104,23 +106,23 @@ def fit_model(texts: DataFrame, tokenizer: str) -> dict:
     weights = attention.new_weights()
     names = list(weights)
     sizes = [weights[n].size for n in names]
-    for _ in range(PASSES):
+    first = F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0
+    for part in (texts.filter(first), texts.filter(~first)):
 
         def replica(batches, start=weights) -> np.ndarray:
-            result, trained = start, 0
+            learner, trained = attention.Learner(start), 0
             for batch in batches:
                 for _, ids, ends in _closed(batch.column(0), tokenizer):
                     inputs, targets, at = attention.windows(classes[ids], ends)
                     mixed = np.random.default_rng(len(inputs)).permutation(len(inputs))
-                    result = attention.train(result, inputs[mixed], targets[mixed], at[mixed] >= 0)
+                    learner.learn(inputs[mixed], targets[mixed], at[mixed] >= 0)
                     trained += len(inputs)
-            return np.append(np.concatenate([result[n].ravel() for n in names]), 1) * trained
+            return np.append(np.concatenate([learner.weights[n].ravel() for n in names]), 1) * trained
 
-        total = _summed(texts, replica, (sum(sizes) + 1,))
-        if not total[-1]:
-            break
-        parts = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
-        weights = {n: p.reshape(weights[n].shape) for n, p in zip(names, parts)}
+        total = _summed(part, replica, (sum(sizes) + 1,))
+        if total[-1]:
+            learned = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
+            weights = {n: p.reshape(weights[n].shape) for n, p in zip(names, learned)}
     return {"classes": classes, "share": share, "weights": weights}
 
 
