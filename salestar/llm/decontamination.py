@@ -26,6 +26,7 @@ from salestar.plans.storage import new_table_path, write_table
 
 WINDOW = 13
 GAP = 64
+SLACK = 1
 BLOCK_WORDS = 1_000_000
 POSITION_BITS = np.uint64(36)
 
@@ -66,7 +67,8 @@ def build_index(documents: DataFrame, terms: np.ndarray, doc_id: str = "doc_id",
 
     Columns: segment, ids and first_position of its documents, n_words of each,
     and postings, the sorted 64-bit keys term * 2^36 + position.  Documents are
-    set GAP positions apart, so no phrase runs from one into the next.
+    set GAP positions apart, so no phrase runs from one into the next, and the
+    first stands GAP positions in, so a match may begin before it.
     """
     spark = documents.sparkSession
     ship(spark)
@@ -91,12 +93,12 @@ def build_index(documents: DataFrame, terms: np.ndarray, doc_id: str = "doc_id",
             for first, run in slices(batch.column(1)):
                 hashes, ends = hash_words(run)
                 counts = np.diff(ends)
-                first_position = ends[:-1] + GAP * np.arange(len(run))
+                first_position = ends[:-1] + GAP * np.arange(1, len(run) + 1)
                 at = np.flatnonzero(maybe[hashes >> np.uint64(44)])
                 place = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
                 true = known[place] == hashes[at]
                 at, place = at[true], place[true]
-                position = at + GAP * (np.searchsorted(ends, at, side="right") - 1)
+                position = at + GAP * np.searchsorted(ends, at, side="right")
                 keys = np.sort((place.astype(np.uint64) << POSITION_BITS) | position.astype(np.uint64))
                 ids = batch.column(0).slice(first, len(run))
                 yield pa.RecordBatch.from_arrays(
@@ -124,7 +126,8 @@ def _within(keys: np.ndarray, wanted: np.ndarray, slack: int) -> np.ndarray:
 def intersect(keys: np.ndarray, windows: np.ndarray, n_terms: int, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """(window, start) of every place where the terms of a window stand in order.
 
-    With slack, each term may stand up to that many words from its place.
+    With slack, each term may stand up to that many words from its place, so a
+    start may lie as many words before the text.
     """
     bounds = np.searchsorted(keys, np.arange(n_terms + 1, dtype=np.uint64) << POSITION_BITS)
     sizes = np.diff(bounds)[windows]
@@ -150,7 +153,7 @@ def intersect(keys: np.ndarray, windows: np.ndarray, n_terms: int, slack: int =
 def search(index: DataFrame, block: dict, slack: int = 0) -> DataFrame:
     """Every match of the block's windows: segment, ordinal of the document, item, start, length, exact.
 
-    With slack over 0, proximity matches are added with exact = false.
+    With slack over 0, and below GAP, proximity matches are added with exact = false.
     """
     shared = index.sparkSession.sparkContext.broadcast(block)
     schema = T.StructType.fromDDL(MATCHES)
@@ -166,13 +169,13 @@ def search(index: DataFrame, block: dict, slack: int = 0) -> DataFrame:
                 for length, (items, windows) in block["windows"].items():
                     for allowed in {0, slack}:
                         window, start = intersect(keys, windows, len(block["terms"]), allowed)
-                        ordinal = np.searchsorted(first, start, side="right") - 1
+                        ordinal = np.searchsorted(first, start + allowed, side="right") - 1
                         yield pa.RecordBatch.from_arrays(
                             [
                                 pa.array(np.full(len(start), row["segment"]), pa.int64()),
                                 pa.array(ordinal, pa.int32()),
                                 pa.array([block["items"][i] for i in items[window]], pa.string()),
-                                pa.array(start - first[ordinal], pa.int32()),
+                                pa.array(np.maximum(start - first[ordinal], 0), pa.int32()),
                                 pa.array(np.full(len(start), length), pa.int32()),
                                 pa.array(np.full(len(start), allowed == 0), pa.bool_()),
                             ],
@@ -194,8 +197,8 @@ def find_benchmark_text(
     """Per document: its id, n_words, n_hit, `items` and `near_items`.
 
     n_hit counts the words that lie inside an exact match of `window` benchmark
-    words in a row; an item of fewer words is one window.  near_items lists items
-    matched with up to `slack` words of shift.  NULL and empty texts have no
+    words in a row; an item of fewer words is one window.  near_items lists the
+    other items, matched only when words may be shifted by up to `slack` places.  NULL and empty texts have no
     words.  Repeated documents and items are each searched; without benchmark
     words nothing is hit.
     """
@@ -222,7 +225,7 @@ def find_benchmark_text(
         F.col("document.n_words").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),
-        F.coalesce("near_items", none).alias("near_items"),
+        F.coalesce(F.array_except("near_items", "items"), none).alias("near_items"),
     )
 
 
@@ -232,14 +235,15 @@ def is_contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: words, words that repeat benchmark passages, and the items concerned."""
+    """Per document: words, words that repeat benchmark passages, the items concerned, and those found with a word added or left out."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return find_benchmark_text(documents, benchmark).select(
+    return find_benchmark_text(documents, benchmark, slack=SLACK).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
+        "near_items",
     )
