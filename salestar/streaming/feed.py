@@ -28,11 +28,16 @@ from salestar.schema import FEED_SCHEMA, STAGING_COLUMNS
 def feed_stream(
     spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The change feed files under folder (matching pattern) as a streaming DataFrame."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    """The change feed under folder as a streaming DataFrame.
+
+    What matches pattern may be single files, tables stored as a folder of part
+    files, or both.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # In braces a plain name is a pattern too, which a stream accepts for files and folders alike.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern}}}")
 
 
 def _run(query_writer, checkpoint: str, trigger: dict | None = None):
