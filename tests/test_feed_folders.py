@@ -38,3 +38,8 @@ def results(spark, folders, job):
 
 def test_first_purchases(spark, folders):
     assert {(r[0], r[3]) for r in results(spark, folders, streams.stream_customer_first_purchase)} == {("0", 4), ("1", 4), ("2", 4)}
+
+
+def test_daily_store_revenue(spark, folders):
+    (day,) = results(spark, folders, streams.stream_daily_store_revenue)
+    assert day[2:4] == (5, Decimal(50))
