@@ -43,3 +43,11 @@ def test_first_purchases(spark, folders):
 def test_daily_store_revenue(spark, folders):
     (day,) = results(spark, folders, streams.stream_daily_store_revenue)
     assert day[2:4] == (5, Decimal(50))
+
+
+def test_sales_fact(spark, folders):
+    assert sorted((r[0], r[-1]) for r in results(spark, folders, streams.stream_sales_fact)) == [(0, 10), (1, 11), (2, 7), (3, 8), (4, 9)]
+
+
+def test_repeats(spark, folders):
+    assert len(results(spark, folders, streams.stream_dedup_feed)) == 12
