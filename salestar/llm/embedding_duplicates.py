@@ -11,6 +11,8 @@ vectors are handled once and weighted by their number.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,8 @@ FIT_VECTORS = 20_000
 LIST_SIZE = 400
 SUBSPACES, CODES = 8, 64
 BLOCK = 4096
+# Most numbers in one array that compares vectors with all centroids, and most rows handed on at once.
+MOST_NUMBERS, MOST_ROWS = 1 << 21, 1 << 13
 # Standard deviations by which the step to a neighbour may lean towards another list.  With 2, the
 # lists probed hold 99.99 % of the neighbours at a cosine of 0.9, and more of the closer ones.
 REACH = 2.0
@@ -60,11 +64,17 @@ class VectorIndex:
         """Own list of each vector, and whether it reaches into each list."""
         pull = x @ self.centers.T - (self.centers**2).sum(axis=1) / 2
         own = np.argmax(pull, axis=1)
-        apart = np.sqrt(((self.centers[own][:, None] - self.centers[None]) ** 2).sum(axis=2)) if len(x) < 64 else self._apart()[own]
+        apart = self.apart[own]
         step = np.sqrt(2 - 2 * self.cosine) * min(1.0, REACH / np.sqrt(x.shape[1]))
         return own, pull[np.arange(len(x)), own][:, None] - pull <= step * apart + 1e-6
 
-    def _apart(self) -> np.ndarray:
+    def steps(self, rows: int) -> list[slice]:
+        """Slices of so many rows that comparing one with all centroids takes bounded memory."""
+        size = max(1, MOST_NUMBERS // len(self.centers))
+        return [slice(first, first + size) for first in range(0, rows, size)]
+
+    @cached_property
+    def apart(self) -> np.ndarray:
         norms = (self.centers**2).sum(axis=1)
         return np.sqrt(np.maximum(norms[:, None] + norms - 2 * self.centers @ self.centers.T, 0))
 
@@ -106,7 +116,9 @@ def link_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
     """
     spark = vectors.sparkSession
     ship(spark)
-    source = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast("array<double>").alias("v"))
+    # Single-precision components stay as they are while they are moved; cosines are computed in double precision.
+    single = vectors.schema[embedding].dataType.simpleString() == "array<float>"
+    source = vectors.select(F.col(vec_id).alias("id"), F.col(embedding).cast(f"array<{'float' if single else 'double'}>").alias("v"))
     finite = ~F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = source.filter(F.coalesce(finite, F.lit(False)))
     distinct = usable.groupBy("v").agg(F.min("id").alias("id"), F.count("id").alias("copies"))
@@ -136,7 +148,8 @@ def _links(distinct: DataFrame, total: int, cosine: float) -> DataFrame:
     """Rows (id, other, n): other is linked to id, and n vectors are counted for id.
 
     Each list is dealt into blocks, and the vectors that probe it likewise, so a
-    group holds at most about BLOCK of each.
+    group holds at most about BLOCK of each.  Links are counted as they are found,
+    so a group of near copies takes no more memory than other vectors.
     """
     spark = distinct.sparkSession
     share = min(1.0, FIT_VECTORS / total)
@@ -144,18 +157,22 @@ def _links(distinct: DataFrame, total: int, cosine: float) -> DataFrame:
     if not len(drawn):
         drawn = distinct.select("v").limit(1).toArrow()
     shared = spark.sparkContext.broadcast(VectorIndex(_unit(_matrix(drawn["v"])).astype(np.float32), total, cosine))
-    kind = distinct.schema["id"].dataType.simpleString()
+    kind, vector = (distinct.schema[c].dataType.simpleString() for c in ("id", "v"))
 
     def place(batches):
         for batch in batches:
             if not len(batch):
                 continue
-            own, reach = shared.value.probes(_unit(_matrix(pa.chunked_array([batch.column(1)]))).astype(np.float32))
-            row, center = np.nonzero(reach)
-            columns = [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), batch.column(1).take(pa.array(row))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(center), pa.array(own[row] == center)], names=["id", "copies", "v", "list", "member"])
-
-    placed = distinct.select("id", "v", "copies").mapInArrow(place, f"id {kind}, copies long, v array<double>, list long, member boolean")
+            x = _unit(_matrix(pa.chunked_array([batch.column(1)]))).astype(np.float32)
+            for s in shared.value.steps(len(x)):
+                own, reach = shared.value.probes(x[s])
+                rows, centers = np.nonzero(reach)
+                for first in range(0, len(rows), MOST_ROWS):
+                    row, center = rows[first : first + MOST_ROWS], centers[first : first + MOST_ROWS]
+                    columns = [batch.column(c).take(pa.array(row + s.start)) for c in (0, 2, 1)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(center), pa.array(own[row] == center)], names=["id", "copies", "v", "list", "member"])
+
+    placed = distinct.select("id", "v", "copies").mapInArrow(place, f"id {kind}, copies long, v {vector}, list long, member boolean")
     placed = write_table(placed, new_table_path(spark, "vector_lists"))
     sizes = placed.groupBy("list").agg(F.ceil(F.count_if("member") / BLOCK).alias("held"), F.ceil(F.count("id") / BLOCK).alias("asking"))
     placed = placed.join(sizes.filter("held > 0"), "list")
@@ -166,59 +183,58 @@ def _links(distinct: DataFrame, total: int, cosine: float) -> DataFrame:
         "*", F.explode(F.expr("sequence(0, held - 1)")).alias("a"), F.pmod(F.hash("id"), "asking").alias("b"), F.lit(True).alias("asks")
     )
 
-    def search(group: pa.Table) -> pa.Table:
-        index: VectorIndex = shared.value
-        asks = group["asks"].to_numpy()
-        x, copies, ids = _unit(_matrix(group["v"])), group["copies"].to_numpy(), group["id"].combine_chunks()
-        q, m = np.flatnonzero(asks), np.flatnonzero(~asks)
-        center = group["list"][0].as_py()
-        result = []
-        if len(q) and len(m):
-            codes, error = index.encode(x[m].astype(np.float32), np.full(len(m), center))
-            apart = np.sqrt(2 - 2 * cosine)
-            queries_own, _ = index.probes(x[q].astype(np.float32))
-            for first in range(0, len(q), 256):
-                rows = q[first : first + 256]
-                i, j = np.nonzero(index.distances(x[rows].astype(np.float32), center, codes) <= apart + error + 1e-3)
-                a, b = rows[i], m[j]
-                keep = np.zeros(len(a), bool)
-                for part in range(0, len(a), 1 << 16):
-                    s = slice(part, part + (1 << 16))
-                    keep[s] = (x[a[s]] * x[b[s]]).sum(axis=1) >= cosine
-                a, b, home = a[keep], b[keep], queries_own[first + i[keep]]
-                if not len(a):
-                    continue
-                _, reach = index.probes(x[b].astype(np.float32))
-                one_way = ~reach[np.arange(len(b)), home]
-                result += [(a, b, copies[b]), (b[one_way], a[one_way], copies[a[one_way]])]
-        a, b, n = (np.concatenate([np.empty(0, np.int64), *c]) for c in (zip(*result) if result else ([], [], [])))
-        other = ids.take(pa.array(b)).to_numpy(zero_copy_only=False)
-        mine = ids.take(pa.array(a)).to_numpy(zero_copy_only=False)
-        n = np.where(mine == other, 0, n)
-        who, at = np.unique(a, return_inverse=True)
-        total = np.bincount(at, n, len(who)).astype(np.int64)
-        own = ids.take(pa.array(who))
-        return pa.table(_spanning(ids, a, b, own, total))
-
-    links = held.unionByName(asking).groupBy("list", "a", "b").applyInArrow(search, f"id {kind}, other {kind}, n long")
+    links = held.unionByName(asking).groupBy("list", "a", "b").applyInArrow(lambda group: links_in_list(shared.value, group), f"id {kind}, other {kind}, n long")
     return links
 
 
-def _spanning(ids: pa.Array, a: np.ndarray, b: np.ndarray, own: pa.Array, total: np.ndarray) -> dict:
-    """Counts per vector, with one link each that together connect what all links connect."""
-    label = np.arange(len(ids))
+def links_in_list(index: VectorIndex, group: pa.Table) -> pa.Table:
+    """Links between the members of a list and the vectors that probe it: a count per vector, and one link that joins it to its group."""
+    asks = group["asks"].to_numpy()
+    x, copies, ids = _unit(_matrix(group["v"])), group["copies"].to_numpy(), group["id"].combine_chunks()
+    q, m = np.flatnonzero(asks), np.flatnonzero(~asks)
+    center = group["list"][0].as_py()
+    total, linked, label = np.zeros(len(ids), np.int64), np.zeros(len(ids), bool), np.arange(len(ids))
+    if len(q) and len(m):
+        codes, error = index.encode(x[m].astype(np.float32), np.full(len(m), center))
+        apart = np.sqrt(2 - 2 * index.cosine)
+        homes = np.concatenate([index.probes(x[q[s]].astype(np.float32))[0] for s in index.steps(len(q))])
+        reach = np.concatenate([index.probes(x[m[s]].astype(np.float32))[1] for s in index.steps(len(m))])
+        number = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
+        for first in range(0, len(q), 256):
+            rows = q[first : first + 256]
+            i, j = np.nonzero(index.distances(x[rows].astype(np.float32), center, codes) <= apart + error + 1e-3)
+            keep = np.zeros(len(i), bool)
+            for part in range(0, len(i), 1 << 16):
+                s = slice(part, part + (1 << 16))
+                keep[s] = (x[rows[i[s]]] * x[m[j[s]]]).sum(axis=1) >= index.cosine
+            i, j = i[keep], j[keep]
+            a, b = rows[i], m[j]
+            other = number[a] != number[b]
+            one_way = ~reach[j, homes[first + i]]
+            np.add.at(total, a, copies[b] * other)
+            np.add.at(total, b, copies[a] * (other & one_way))
+            linked[a] = linked[b] = True
+            label = _joined(label, a, b)
+    touched = np.flatnonzero(linked)
+    own, least = ids.take(pa.array(touched)), ids.take(pa.array(label[touched]))
+    return pa.table({"id": own, "other": least, "n": pa.array(total[touched])})
+
+
+def _joined(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least member of each row's group, once links from a to b join the groups in label."""
+    a, b = label[a], label[b]
+    apart = a != b
+    a, b = a[apart], b[apart]
     while len(a):
-        least = label.copy()
-        np.minimum.at(least, a, label[b])
-        np.minimum.at(least, b, label[a])
-        least = least[least]
-        if (least == label).all():
-            break
-        label = least
-    touched = np.unique(np.concatenate([a, b]))
-    links = ids.take(pa.array(touched)), ids.take(pa.array(label[touched])), pa.array(np.zeros(len(touched), np.int64))
-    counts = own, own, pa.array(total)
-    return {name: pa.chunked_array([x, y.cast(x.type)]) for name, x, y in zip(("id", "other", "n"), counts, links)}
+        least = np.minimum(a, b)
+        np.minimum.at(label, a, least)
+        np.minimum.at(label, b, least)
+        while (label[label] != label).any():
+            label = label[label]
+        a, b = label[a], label[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return label
 
 
 def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
