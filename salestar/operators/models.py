@@ -1,7 +1,8 @@
 """Predictive reports trained with Spark MLlib on features built by Spark aggregates.
 
 Features are per-customer, per-line or per-SKU aggregates computed map-side;
-models are MLlib estimators that train on distributed DataFrames.  Every model
+models are MLlib estimators that train on distributed DataFrames.  They read
+their rows several times, so features are stored once before.  Every model
 keeps a deterministic holdout so its quality can be measured on rows it did
 not learn from.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.config import RETURN, SALE, UNKNOWN
+from salestar.plans.storage import new_table_path, write_table
 
 SEED = 7
 
@@ -32,6 +34,10 @@ def _signed_log(c) -> F.Column:
     return F.signum(x) * F.log1p(F.abs(x))
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    return write_table(df, new_table_path(df.sparkSession, name))
+
+
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a single-row aggregate to every row (broadcast, one row by construction)."""
     return df.withColumn("_k", F.lit(1)).join(F.broadcast(one_row.withColumn("_k", F.lit(1))), "_k").drop("_k")
@@ -241,10 +247,10 @@ def sku_features(lines: DataFrame, classes: DataFrame) -> DataFrame:
         .join(own, ["order_id", "sku"], "left")
         .withColumn("n", F.col("n") - F.when(F.col("klass") == F.col("own_klass"), 1).otherwise(0))
         .filter(F.col("n") > 0)
-        .groupBy("sku")
-        .pivot("klass")
-        .agg(F.sum("n"))
+        .groupBy("sku", "klass")
+        .agg(F.sum("n").alias("n"))
     )
+    co = _stored(co, "bought_together").groupBy("sku").pivot("klass").agg(F.sum("n"))
     return price.join(co, "sku", "left").na.fill(0)
 
 
@@ -259,6 +265,7 @@ def _category_model(feats: DataFrame, labelled: DataFrame):
         _log1p(F.col("lines")).alias("f_lines"),
         *[F.when(total > 0, F.col(f"`{c}`") / total).otherwise(F.lit(0.0)).alias(f"mix_{i}") for i, c in enumerate(mix)],
     )
+    prepared = _stored(prepared, "sku_features")
     columns = [c for c in prepared.columns if c != "sku"]
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
     indexer = StringIndexer(inputCol="klass", outputCol="target").fit(labelled)
@@ -278,7 +285,7 @@ def category_imputation(lines: DataFrame, staging: DataFrame) -> DataFrame:
     usual category class from price level, discount rate, store reach and
     the classes of products bought in the same orders.
     """
-    classes = sku_classes(staging)
+    classes = _stored(sku_classes(staging), "sku_classes")
     feats = sku_features(lines, classes)
     predict = _category_model(feats, classes)
     targets = lines.filter(F.col("sku").isNotNull()).select("sku").distinct().join(classes, "sku", "left_anti")
