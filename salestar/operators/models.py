@@ -171,7 +171,10 @@ def return_propensity(fact: DataFrame) -> DataFrame:
     """
     order = F.coalesce(F.col("order_id"), F.col("line_id").cast("string"))
     lines = returned_sales(fact).withColumn("fold", F.pmod(F.xxhash64(order), F.lit(5)))
-    lines = lines.withColumn("in_holdout", F.col("fold") == 0)
+    lines = lines.withColumn("in_holdout", F.col("fold") == 0).select(
+        "line_id", "sku", "store_label", "fold", "in_holdout", "returned", "unit_price", "list_price", "quantity", "has_customer"
+    )
+    lines = _stored(lines, "labelled_sales")
     prior = lines.filter(~F.col("in_holdout")).agg(F.avg(F.col("returned").cast("double"))).first()[0] or 0.0
     data = lines
     for key in ("sku", "store_label"):
@@ -192,6 +195,7 @@ def return_propensity(fact: DataFrame) -> DataFrame:
         ).cast("double").alias("f_discount"),
         F.col("has_customer").cast("double").alias("f_known"),
     )
+    data = _stored(data, "return_features")
     features = [c for c in data.columns if c.startswith("f_")]
     pipeline = Pipeline(
         stages=[

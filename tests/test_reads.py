@@ -39,3 +39,9 @@ def test_category_imputation(staging):
     lines, rows = counted(fact.sales_fact(staging))
     assert models.category_imputation(lines, staging).count() <= 1
     assert rows.value <= 8 * 200
+
+
+def test_return_propensity(staging):
+    lines, rows = counted(fact.sales_fact(staging))
+    assert models.return_propensity(lines).count() > 100
+    assert rows.value <= 2 * 200
