@@ -368,7 +368,10 @@ CLUSTER_FEATURES = ("f_revenue", "f_orders", "f_recency", "f_returns", "f_discou
 
 def customer_clusters(profile: DataFrame, k: int = 5) -> DataFrame:
     """K-means clusters of known customers on revenue, frequency, recency, returns and discount share."""
-    known = profile.filter((F.col("customer_id") != F.lit(UNKNOWN)) & F.col("last_date").isNotNull())
+    known = profile.filter((F.col("customer_id") != F.lit(UNKNOWN)) & F.col("last_date").isNotNull()).select(
+        "customer_id", "total_net_revenue", "order_count", "last_date", "discount_share_pct", "total_return_value"
+    )
+    known = _stored(known, "clustered_customers")
     latest = known.agg(F.max("last_date").alias("latest"))
     data = attach(known, latest).select(
         "customer_id",

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from salestar.operators import fact, models
+from salestar.operators import customers, fact, models, orders
 from tests.fixtures import staging_from
 
 
@@ -45,3 +45,10 @@ def test_return_propensity(staging):
     lines, rows = counted(fact.sales_fact(staging))
     assert models.return_propensity(lines).count() > 100
     assert rows.value <= 2 * 200
+
+
+def test_customer_clusters(staging):
+    profile = customers.customer_profile(orders.order_days(fact.sales_fact(staging))).localCheckpoint()
+    read, rows = counted(profile)
+    assert models.customer_clusters(read).count() > 20
+    assert rows.value == profile.count()
