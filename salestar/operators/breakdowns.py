@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salestar.config import UNKNOWN
@@ -16,38 +18,79 @@ CUBE_SUMS = ("net_revenue", "return_value", "gross_profit")
 
 
 def sales_details(lines: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
-    """Lines counted and summed per combination of the cube's dimensions, order and customer.
+    """Lines with the cube's dimensions, their order and customer, and the measures to sum.
 
-    lines has the measures of the fact and the province.  Lines are combined
-    before the category and the segment are joined.
+    lines has the measures of the fact and the province.
     """
-    sums = lambda: [F.sum(c).cast(AMOUNT).alias(c) for c in CUBE_SUMS]
     keys = ("order_id", "customer_id", "has_customer")
-    combined = lines.groupBy(F.year("order_date").alias("order_year"), "province", "sku", *keys).agg(F.count(F.lit(1)).alias("lines"), *sums())
-    joined = combined.join(products.select("sku", "category"), "sku", "left").join(segments.select("customer_id", "segment"), "customer_id", "left")
-    joined = joined.withColumn("category", F.coalesce("category", F.lit(UNKNOWN)))
-    return joined.groupBy(*CUBE_DIMENSIONS, *keys).agg(F.sum("lines").alias("lines"), *sums())
+    placed = lines.select(F.year("order_date").alias("order_year"), "province", "sku", *keys, *CUBE_SUMS)
+    joined = placed.join(products.select("sku", "category"), "sku", "left").join(segments.select("customer_id", "segment"), "customer_id", "left")
+    return joined.withColumn("category", F.coalesce("category", F.lit(UNKNOWN))).select(*CUBE_DIMENSIONS, *keys, *CUBE_SUMS)
+
+
+def _sort_orders(dims: tuple[str, ...]) -> dict[tuple[str, ...], list[tuple[str, ...]]]:
+    """A few orders of dims, each with those of its beginnings that it stands for; together these are all subsets."""
+    beginnings = lambda order: {frozenset(order[:k]): order[:k] for k in range(len(dims) + 1)}
+    missing = {frozenset(chosen) for k in range(len(dims) + 1) for chosen in combinations(dims, k)}
+    found = {}
+    while missing:
+        best = max(permutations(dims), key=lambda order: len(missing & beginnings(order).keys()))
+        found[best] = [begin for subset, begin in beginnings(best).items() if subset in missing]
+        missing -= beginnings(best).keys()
+    return found
+
+
+def _distinct_counts(rows: DataFrame, key: str, name: str, within: tuple[str, ...]) -> DataFrame:
+    """Per combination of the cube's dimensions, numbers that add up to distinct keys: one column per subset of `within`.
+
+    A key counts once for each combination of values of a subset, in the first of
+    its rows that has these values.  The rows are sorted a few times within each
+    key, and never copied for each subset.
+    """
+    rows, firsts = rows.select(*CUBE_DIMENSIONS, key).distinct(), []
+    for n, (order, subsets) in enumerate(_sort_orders(within).items()):
+        before = f"before_{n}"
+        rows = rows.withColumn(before, F.lag(F.struct(*order)).over(Window.partitionBy(key).orderBy(*order)))
+        for subset in subsets:
+            same = reduce(Column.__and__, (F.col(d).eqNullSafe(F.col(f"{before}.{d}")) for d in subset), F.col(before).isNotNull())
+            firsts.append(F.count_if(~same).alias(_count_column(name, subset)))
+    return rows.groupBy(*CUBE_DIMENSIONS).agg(*firsts)
+
+
+def _count_column(name: str, subset: Iterable[str]) -> str:
+    return "_".join([name, *sorted(subset)])
 
 
 def sales_cube(details: DataFrame) -> DataFrame:
     """Lines, orders, customers and sums for every combination of values of each subset of the dimensions.
 
-    grouped_by names the subset's dimensions; those outside it are NULL.  Sums
-    add up, so they are formed over the few combinations of values.  Orders and
-    customers are counted over their distinct combinations with the dimensions.
+    grouped_by names the subset's dimensions; those outside it are NULL.  All
+    figures are first formed per combination of all dimensions, of which there are
+    few, and then added up.  Distinct orders and customers don't add up, so each
+    subset has its own counts of them.  A customer has one segment, which so
+    makes no difference to where the customer is counted first.
     """
-    dims = list(CUBE_DIMENSIONS)
-    totals = details.groupBy(*dims).agg(F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in CUBE_SUMS])
-    level = F.grouping_id().alias("level")
-    sums = totals.cube(*dims).agg(level, F.sum("lines").alias("lines"), *[F.sum(c).alias(c) for c in CUBE_SUMS])
-    orders = details.filter(F.col("order_id").isNotNull()).select(*dims, "order_id").distinct()
-    customers = details.filter("has_customer").select(*dims, "customer_id").distinct()
-    counts = [rows.cube(*dims).agg(level, F.count_distinct(key).alias(name)) for rows, key, name in ((orders, "order_id", "orders"), (customers, "customer_id", "customers"))]
-    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [sums, *counts])
-    count = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name)
-    cube = parts.groupBy("level", *dims).agg(*map(count, ("lines", "orders", "customers")), *[F.sum(c).cast(AMOUNT).alias(c) for c in CUBE_SUMS])
-    within = [F.when(F.col("level").bitwiseAND(8 >> k) == 0, F.lit(d)) for k, d in enumerate(dims)]
-    return cube.select(F.concat_ws(",", *within).alias("grouped_by"), *dims, "lines", "orders", "customers", *CUBE_SUMS)
+    dims = CUBE_DIMENSIONS
+    customer_dims = tuple(d for d in dims if d != "segment")
+    figures = [
+        details.groupBy(*dims).agg(F.count(F.lit(1)).alias("lines"), *[F.sum(c).cast(AMOUNT).alias(c) for c in CUBE_SUMS]),
+        _distinct_counts(details.filter(F.col("order_id").isNotNull()), "order_id", "orders", dims),
+        _distinct_counts(details.filter("has_customer"), "customer_id", "customers", customer_dims),
+    ]
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), figures)
+    added = [c for c in parts.columns if c not in dims]
+    cube = parts.cube(*dims).agg(F.grouping_id().alias("level"), *[F.sum(c).alias(c) for c in added])
+    subsets = [[d for k, d in enumerate(dims) if not level & 8 >> k] for level in range(16)]
+    at_level = lambda values: F.element_at(F.array(*values), (F.col("level") + 1).cast("int"))
+    count = lambda column: F.coalesce(column, F.lit(0)).cast("bigint")
+    return cube.select(
+        at_level([F.lit(",".join(s)) for s in subsets]).alias("grouped_by"),
+        *dims,
+        count(F.col("lines")).alias("lines"),
+        count(at_level([F.col(_count_column("orders", s)) for s in subsets])).alias("orders"),
+        count(at_level([F.col(_count_column("customers", set(s) & set(customer_dims))) for s in subsets])).alias("customers"),
+        *[F.col(c).cast(AMOUNT).alias(c) for c in CUBE_SUMS],
+    )
 
 
 def revenue_bridge(fact: DataFrame, products: DataFrame, year: int) -> DataFrame:
