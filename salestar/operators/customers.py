@@ -433,6 +433,34 @@ def profile_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose column has one of the values in keys, NULL included."""
+    wanted = keys.select(F.col(column).alias("_wanted"))
+    return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
+
+
+def profile_changes_between(old_days: DataFrame, new_days: DataFrame, changed: DataFrame, settings: ProfileSettings = ProfileSettings()) -> DataFrame:
+    """The profile changes between two states of the order-day rows, without building both profiles in full.
+
+    changed holds the order_id and customer_id of all lines that differ, as they
+    were before and after.  Most changes show in a customer's revenue.  Full
+    profiles are only compared for other customers with changed lines, and for
+    those who own an order with changed lines.
+    """
+    store = lambda rows, name: storage.write_table(rows, storage.new_table_path(rows.sparkSession, name))
+    sides = (old_days, new_days)
+    found = store(profile_changes(*(ProfileParts(days, settings).segments().drop("order_count") for days in sides)), "revenue_changes")
+    owners = [order_discount_status(among(days, changed.select("order_id").distinct(), "order_id")).select("customer_id") for days in sides]
+    touched = reduce(DataFrame.unionByName, owners, changed.select("customer_id")).distinct()
+    rest = store(touched.join(found, "customer_id", "left_anti"), "customers_to_compare")
+    profiles = []
+    for days in sides:
+        own = store(days.join(rest, "customer_id", "left_semi"), "days_to_compare")
+        parts = ProfileParts(own, settings, order_rows=among(days, own.select("order_id").distinct(), "order_id"))
+        profiles.append(parts.profile())
+    return found.unionByName(profile_changes(*profiles))
+
+
 def dim_customer(fact: DataFrame, profile: DataFrame) -> DataFrame:
     """Known customers with their segment; no 'unknown' member for anonymous lines."""
     known = fact.filter(F.col("has_customer")).select("customer_id").distinct()

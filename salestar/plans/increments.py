@@ -26,12 +26,6 @@ from salestar.sources import load
 MOST_PARTS = 32
 
 
-def _among(rows: DataFrame, keys: DataFrame, column: str, how: str = "left_semi") -> DataFrame:
-    """Rows whose column has one of the values in keys, NULL included."""
-    wanted = keys.select(F.col(column).alias("_wanted"))
-    return rows.join(wanted, F.col(column).eqNullSafe(F.col("_wanted")), how)
-
-
 class Increment:
     """The parts that new lines add to each published relation."""
 
@@ -63,12 +57,12 @@ class Increment:
         old_days = publish.read_relation(self.spark, self.before["order_days"])
         days = old_days.unionByName(new_days)
 
-        same_orders = _among(old_days, new_days.select("order_id").distinct(), "order_id")
+        same_orders = customers.among(old_days, new_days.select("order_id").distinct(), "order_id")
         owners = self._owners(same_orders).unionByName(self._owners(same_orders.unionByName(new_days)))
         touched = self._store("touched_customers", new_days.select("customer_id").unionByName(owners).distinct())
         own_days = read(self._store("touched_days", days.join(read(touched), "customer_id", "left_semi")))
         parts = customers.ProfileParts(
-            own_days, self.settings, order_rows=_among(days, own_days.select("order_id").distinct(), "order_id")
+            own_days, self.settings, order_rows=customers.among(days, own_days.select("order_id").distinct(), "order_id")
         )
         self._add("order_gaps", parts.gaps, touched)
         profile = self._add("customer_profile", parts.profile(), touched)
@@ -76,7 +70,7 @@ class Increment:
 
         stores = publish.read_relation(self.spark, self.before["dim_store"]).select(F.struct("store", "province").alias("place"))
         places = dimensions.dim_store(lines).withColumn("place", F.struct("store", "province"))
-        self._add("dim_store", _among(places, stores, "place", "left_anti").drop("place"))
+        self._add("dim_store", customers.among(places, stores, "place", "left_anti").drop("place"))
         products = self._store("touched_products", lines.filter(F.col("sku").isNotNull()).select("sku").distinct())
         staging = publish.read_lines(self.spark, [p["rows"] for p in self.relations["staging"]])
         self._add("dim_product", dimensions.dim_product(staging.join(read(products), "sku", "left_semi")), products)

@@ -65,10 +65,13 @@ def customer_profile_history(spark: SparkSession, folder: str, anchor_years: tup
 
 def profile_changes_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose profile the change feed alters."""
-    staging = read_staging(spark, folder)
-    merged = write_table(feed.merge_line_feed(staging, read_feed(spark, folder)), new_table_path(spark, "merged_lines"))
-    old, new = (customers.ProfileParts(orders.order_days(fact.sales_fact(lines)), materialize=True).profile() for lines in (staging, merged))
-    return customers.profile_changes(old, new)
+    staging, changes = read_staging(spark, folder), read_feed(spark, folder)
+    states = (staging, feed.merge_line_feed(staging, changes))
+    old, new = (write_table(orders.order_days(fact.sales_fact(lines)), new_table_path(spark, "order_days")) for lines in states)
+    replaced = staging.join(changes.select("line_id").distinct(), "line_id", "left_semi")
+    changed = replaced.select("order_id", "customer_code").unionByName(changes.select("order_id", "customer_code"))
+    changed = fact.add_customer(changed).select("order_id", "customer_id").distinct()
+    return customers.profile_changes_between(old, new, write_table(changed, new_table_path(spark, "changed_orders")))
 
 
 def store_year_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 
 from salestar.config import ProfileSettings
+from salestar.operators import customers, fact, orders
 from salestar.plans import increments, publish
 from salestar.schema import STAGING_SCHEMA
 from tests.fixtures import staging_from
@@ -68,3 +69,25 @@ def test_views_read_stored_relations_only(spark, tmp_path):
     assert len(counts) == 6 and counts["sales_fact"] == 20
     for name in counts:
         assert not any("order_lines" in f for f in spark.table(name).inputFiles())
+
+
+def test_profile_changes_need_few_full_profiles(spark, monkeypatch):
+    """Changes between two states of the lines equal those between full profiles, which few customers need."""
+    rng, changes = random.Random(3), []
+    before = random_lines(rng, 1, 150)
+    for k, line in enumerate(random_lines(rng, 1, 12)):
+        # Half of the changes leave the revenue as it was: another store, or another day of the same month.
+        old = before[k]
+        moved = (*old[:2], old[2] and old[2][:8] + "28 10:00:00", *old[3:4], "moved", *old[5:])
+        changes.append(moved if k % 2 else line)
+    after = changes + before[len(changes):]
+    days = [orders.order_days(fact.sales_fact(staging_from(spark, rows))) for rows in (before, after)]
+    touched = staging_from(spark, [*before[: len(changes)], *[(r[0] + 1000, *r[1:]) for r in changes]])
+    changed = fact.add_customer(touched).select("order_id", "customer_id").distinct()
+    want = customers.profile_changes(*(customers.ProfileParts(d).profile() for d in days))
+    compared, profile = [], customers.ProfileParts.profile
+    monkeypatch.setattr(customers.ProfileParts, "profile", lambda parts: compared.append(parts.days) or profile(parts))
+    got = customers.profile_changes_between(*days, changed)
+    assert same(got, want) and want.count() > 3
+    everyone = days[0].select("customer_id").distinct().count()
+    assert [d.select("customer_id").distinct().count() < everyone for d in compared] == [True, True]
