@@ -48,34 +48,43 @@ LIMIT = 60.0
 
 
 def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """e^x and its sums over the last axis; x is held within LIMIT, so neither overflows nor vanishes."""
-    e = np.exp(np.clip(x, -LIMIT, LIMIT, out=x))
-    return e, e @ np.ones(e.shape[-1], np.float32)
+    """e^x, written over x, and its sums over the last axis; x is held within LIMIT, so neither overflows nor vanishes."""
+    np.exp(np.clip(x, -LIMIT, LIMIT, out=x), out=x)
+    return x, x @ np.ones(x.shape[-1], np.float32)
+
+
+def _projection(w: dict) -> np.ndarray:
+    """Query, key and value weights side by side."""
+    return np.concatenate([w["query"], w["key"], w["value"]], axis=1)
 
 
 def _forward(w: dict, inputs: np.ndarray) -> tuple:
-    """Layers for windows of inputs; queries and what follows them start after the context, which predicts nothing."""
-    x = np.take(w["symbol"], inputs, axis=0)
-    x += w["place"]
-    q, k, v = x[:, CONTEXT:] @ w["query"], x @ w["key"], x @ w["value"]
+    """Layers for windows of inputs; queries and what follows them start after the context, which predicts nothing.
+
+    An input is its symbol's vector plus its place's, so both are projected once instead of in every window.
+    """
+    projection = _projection(w)
+    projected = np.take(w["symbol"] @ projection, inputs, axis=0)
+    projected += w["place"] @ projection
+    q, k, v = projected[:, CONTEXT:, :WIDTH], projected[:, :, WIDTH : 2 * WIDTH], projected[:, :, 2 * WIDTH :]
     q *= np.float32(WIDTH**-0.5)
-    share = np.exp(np.clip(q @ k.transpose(0, 2, 1), -LIMIT, LIMIT))
+    share = q @ k.transpose(0, 2, 1)
+    np.exp(np.clip(share, -LIMIT, LIMIT, out=share), out=share)
     share *= SEEN
     share *= (1 / (share @ np.ones(WINDOW, np.float32)))[:, :, None]
     mixed = share @ v
     logits = mixed @ w["out"]
     logits += np.take(w["after"], inputs[:, CONTEXT:], axis=0)
-    return x, q, k, v, share, mixed, logits
+    return q, k, v, share, mixed, logits
 
 
 def log_probabilities(w: dict, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Natural log probability of each target class given the inputs up to its place; 0 within the context."""
     result = np.zeros(inputs.shape, np.float32)
     for i in range(0, len(inputs), BATCH):
-        logits = _forward(w, inputs[i : i + BATCH])[-1]
-        total = _exponentials(logits)[1]
-        own = np.take_along_axis(logits, targets[i : i + BATCH, CONTEXT:, None], 2)[:, :, 0]
-        result[i : i + BATCH, CONTEXT:] = own - np.log(total)
+        e, total = _exponentials(_forward(w, inputs[i : i + BATCH])[-1])
+        own = np.take_along_axis(e, targets[i : i + BATCH, CONTEXT:, None], 2)[:, :, 0]
+        result[i : i + BATCH, CONTEXT:] = np.log(own) - np.log(total)
     return result
 
 
@@ -99,31 +108,49 @@ class Learner:
 
 
 def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The sum of the rows of each symbol; as a matrix product, which is faster than adding row by row."""
-    chosen = np.zeros((len(symbols), CLASSES + 1), np.float32)
-    chosen[np.arange(len(symbols)), symbols] = 1
-    return chosen.T @ rows
+    """The sum of the rows of each symbol."""
+    order = np.argsort(symbols.astype(np.uint8), kind="stable")
+    found, first = np.unique(symbols[order], return_index=True)
+    sums = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
+    sums[found] = np.add.reduceat(rows[order], first, axis=0)
+    return sums
 
 
 def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean negative log probability of the valid targets."""
-    x, q, k, v, share, mixed, logits = _forward(w, inputs)
+    """Gradients of the mean negative log probability of the valid targets.
+
+    The error of a logit is its probability, less 1 for the target, times the
+    target's part in the mean.  It is kept as exponentials and one scale per
+    target, since scaling what it is multiplied with takes fewer steps.
+    """
+    q, k, v, share, mixed, logits = _forward(w, inputs)
     part = (valid[:, CONTEXT:] / max(1, valid[:, CONTEXT:].sum())).astype(np.float32)
     error, total = _exponentials(logits)
-    error *= (part / total)[:, :, None]
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    flat(error)[np.arange(part.size), targets[:, CONTEXT:].ravel()] -= part.ravel()
-    g = {"out": flat(mixed).T @ flat(error), "after": _sums(inputs[:, CONTEXT:].ravel(), flat(error))}
+    error, scale = error.reshape(-1, CLASSES), (part / total).reshape(-1, 1)
+    row = np.arange(len(error))
+    error[row, targets[:, CONTEXT:].ravel()] -= total.ravel()
+    # The logits are the product of these rows with the weights "out" above "after".
+    before = np.zeros((len(error), WIDTH + CLASSES + 1), np.float32)
+    np.multiply(mixed.reshape(-1, WIDTH), scale, out=before[:, :WIDTH])
+    before[row, WIDTH + inputs[:, CONTEXT:].ravel()] = scale[:, 0]
+    to_weights = before.T @ error
     to_mixed = error @ w["out"].T
-    to_v = share.transpose(0, 2, 1) @ to_mixed
+    to_mixed *= scale
+    to_mixed = to_mixed.reshape(mixed.shape)
     to_score = to_mixed @ v.transpose(0, 2, 1)
     to_score -= np.einsum("btw,btw->bt", to_mixed, mixed)[:, :, None]
     to_score *= share
-    to_q, to_k = to_score @ k, to_score.transpose(0, 2, 1) @ q
-    to_q *= np.float32(WIDTH**-0.5)
-    g |= {"query": flat(x[:, CONTEXT:]).T @ flat(to_q), "key": flat(x).T @ flat(to_k), "value": flat(x).T @ flat(to_v)}
-    to_x = to_k @ w["key"].T + to_v @ w["value"].T
-    to_x[:, CONTEXT:] += to_q @ w["query"].T
-    g["place"] = to_x.sum(axis=0)
-    g["symbol"] = _sums(inputs.ravel(), flat(to_x))
-    return g
+    to_projected = np.zeros((*inputs.shape, 3 * WIDTH), np.float32)
+    np.matmul(to_score, k, out=to_projected[:, CONTEXT:, :WIDTH])
+    np.matmul(to_score.transpose(0, 2, 1), q, out=to_projected[:, :, WIDTH : 2 * WIDTH])
+    np.matmul(share.transpose(0, 2, 1), to_mixed, out=to_projected[:, :, 2 * WIDTH :])
+    by_symbol = _sums(inputs.ravel(), to_projected.reshape(-1, 3 * WIDTH))
+    by_place = to_projected.sum(axis=0)
+    for sums in (by_symbol, by_place):
+        sums[:, :WIDTH] *= np.float32(WIDTH**-0.5)
+    back = _projection(w).T
+    query, key, value = np.split(w["symbol"].T @ by_symbol + w["place"].T @ by_place, 3, axis=1)
+    return {
+        "out": to_weights[:WIDTH], "after": to_weights[WIDTH:], "query": query, "key": key, "value": value,
+        "place": by_place @ back, "symbol": by_symbol @ back,
+    }
