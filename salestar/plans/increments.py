@@ -61,10 +61,10 @@ class Increment:
         owners = self._owners(same_orders).unionByName(self._owners(same_orders.unionByName(new_days)))
         touched = self._store("touched_customers", new_days.select("customer_id").unionByName(owners).distinct())
         own_days = read(self._store("touched_days", days.join(read(touched), "customer_id", "left_semi")))
+        gaps = self._add("order_gaps", customers.ProfileParts(own_days, self.settings).gaps, touched)
         parts = customers.ProfileParts(
-            own_days, self.settings, order_rows=customers.among(days, own_days.select("order_id").distinct(), "order_id")
+            own_days, self.settings, order_rows=customers.among(days, own_days.select("order_id").distinct(), "order_id"), gaps=gaps
         )
-        self._add("order_gaps", parts.gaps, touched)
         profile = self._add("customer_profile", parts.profile(), touched)
         self._add("dim_customer", customers.dim_customer(own_days.select("customer_id", "has_customer"), profile), touched)
 

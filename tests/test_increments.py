@@ -50,6 +50,19 @@ def test_adding_lines_equals_building_anew(spark, tmp_path):
     assert spark.read.parquet(profiles[-1]["rows"]).count() < spark.read.parquet(profiles[0]["rows"]).count()
 
 
+def test_purchases_are_sequenced_once_per_refresh(spark, tmp_path, monkeypatch):
+    """The profile reads the stored gaps instead of sorting all purchases again."""
+    calls, sequence = [], orders.sequenced_events
+    monkeypatch.setattr(orders, "sequenced_events", lambda events: calls.append(events) or sequence(events))
+    path, more = str(tmp_path / "lines"), str(tmp_path / "more")
+    staging_from(spark, random_lines(random.Random(3), 1, 20)).write.parquet(path)
+    staging_from(spark, random_lines(random.Random(4), 21, 3)).write.parquet(more)
+    publish.refresh_from_lines(spark, [path], str(tmp_path / "star"))
+    assert len(calls) == 1
+    increments.Increment(spark, str(tmp_path / "star"), publish.published_manifest(spark, str(tmp_path / "star")), [more], ProfileSettings()).write()
+    assert len(calls) == 2
+
+
 def test_lines_without_customers_orders_or_products(spark, tmp_path):
     root, settings, paths = str(tmp_path / "star"), ProfileSettings(), [str(tmp_path / "a"), str(tmp_path / "b")]
     spark.createDataFrame([], STAGING_SCHEMA).write.parquet(paths[0])

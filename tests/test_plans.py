@@ -58,3 +58,8 @@ def test_profile_reads_the_stored_order_days_not_the_lines(spark, sf001):
     locations = re.findall(r"FileScan parquet.*?Location: [^\[]*\[([^\],]*)", plan)
     assert any("order_days" in loc for loc in locations)
     assert all("order_days" in loc or "ordered_events" in loc for loc in locations)
+
+
+def test_first_last_and_retention_share_one_aggregate(spark, sf001):
+    plan = physical(star.profile_parts(spark, sf001).retention_by_first_date())
+    assert "Join" not in plan
