@@ -47,6 +47,20 @@ SEEN = np.tri(WINDOW, dtype=np.float32)[CONTEXT:]
 LIMIT = 60.0
 
 
+_kept: dict[tuple, np.ndarray] = {}
+
+
+def _room(name: str, shape: tuple[int, ...], dtype=np.float32) -> np.ndarray:
+    """An array for one layer of a batch, with any content; the next batch gets the same memory.
+
+    Fresh memory for every layer would first have to be handed out page by page.
+    """
+    size = int(np.prod(shape))
+    if len(_kept.get((name, dtype), ())) < size:
+        _kept[name, dtype] = np.empty(size, dtype)
+    return _kept[name, dtype][:size].reshape(shape)
+
+
 def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """e^x, written over x, and its sums over the last axis; x is held within LIMIT, so neither overflows nor vanishes."""
     np.exp(np.clip(x, -LIMIT, LIMIT, out=x), out=x)
@@ -62,19 +76,22 @@ def _forward(w: dict, inputs: np.ndarray) -> tuple:
     """Layers for windows of inputs; queries and what follows them start after the context, which predicts nothing.
 
     An input is its symbol's vector plus its place's, so both are projected once instead of in every window.
+    The layers hold until the next call.
     """
     projection = _projection(w)
-    projected = np.take(w["symbol"] @ projection, inputs, axis=0)
+    kind, targets = projection.dtype, (len(inputs), WINDOW - CONTEXT)
+    projected = _room("projected", (*inputs.shape, 3 * WIDTH), kind)
+    np.take(w["symbol"] @ projection, inputs, axis=0, out=projected, mode="clip")
     projected += w["place"] @ projection
     q, k, v = projected[:, CONTEXT:, :WIDTH], projected[:, :, WIDTH : 2 * WIDTH], projected[:, :, 2 * WIDTH :]
     q *= np.float32(WIDTH**-0.5)
-    share = q @ k.transpose(0, 2, 1)
+    share = np.matmul(q, k.transpose(0, 2, 1), out=_room("share", (*targets, WINDOW), kind))
     np.exp(np.clip(share, -LIMIT, LIMIT, out=share), out=share)
     share *= SEEN
     share *= (1 / (share @ np.ones(WINDOW, np.float32)))[:, :, None]
-    mixed = share @ v
-    logits = mixed @ w["out"]
-    logits += np.take(w["after"], inputs[:, CONTEXT:], axis=0)
+    mixed = np.matmul(share, v, out=_room("mixed", (*targets, WIDTH), kind))
+    logits = np.matmul(mixed, w["out"], out=_room("logits", (*targets, CLASSES), kind))
+    logits += np.take(w["after"], inputs[:, CONTEXT:], axis=0, out=_room("after", logits.shape, kind), mode="clip")
     return q, k, v, share, mixed, logits
 
 
@@ -92,19 +109,22 @@ class Learner:
     """Weights that follow the gradients of one batch of windows after another by Adam, in ever smaller steps."""
 
     def __init__(self, weights: dict, rate: float = RATE):
-        self.weights = {k: x.copy() for k, x in weights.items()}
-        self.mean, self.square = ({k: np.zeros_like(x) for k, x in weights.items()} for _ in range(2))
+        self.all = np.concatenate([x.ravel() for x in weights.values()])
+        parts = np.split(self.all, np.cumsum([x.size for x in weights.values()])[:-1])
+        self.weights = {k: part.reshape(x.shape) for (k, x), part in zip(weights.items(), parts)}
+        self.mean, self.square = np.zeros_like(self.all), np.zeros_like(self.all)
         self.rate, self.steps = rate, 0
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarray) -> None:
         for i in range(0, len(inputs), BATCH):
             self.steps += 1
             rate = self.rate / (1 + self.steps / SLOWING) ** 0.5
-            for k, g in gradients(self.weights, inputs[i : i + BATCH], targets[i : i + BATCH], valid[i : i + BATCH]).items():
-                self.mean[k] += 0.1 * (g - self.mean[k])
-                self.square[k] += 0.01 * (g * g - self.square[k])
-                step = rate * (self.mean[k] / (1 - 0.9**self.steps))
-                self.weights[k] -= step / (np.sqrt(self.square[k] / (1 - 0.99**self.steps)) + 1e-8)
+            slopes = gradients(self.weights, inputs[i : i + BATCH], targets[i : i + BATCH], valid[i : i + BATCH])
+            g = np.concatenate([slopes[k].ravel() for k in self.weights])
+            self.mean += 0.1 * (g - self.mean)
+            self.square += 0.01 * (g * g - self.square)
+            step = rate * (self.mean / (1 - 0.9**self.steps))
+            self.all -= step / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
 
 
 def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -112,7 +132,7 @@ def _sums(symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
     order = np.argsort(symbols.astype(np.uint8), kind="stable")
     found, first = np.unique(symbols[order], return_index=True)
     sums = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    sums[found] = np.add.reduceat(rows[order], first, axis=0)
+    sums[found] = np.add.reduceat(np.take(rows, order, axis=0, out=_room("sorted", rows.shape, rows.dtype), mode="clip"), first, axis=0)
     return sums
 
 
@@ -130,17 +150,19 @@ def gradients(w: dict, inputs: np.ndarray, targets: np.ndarray, valid: np.ndarra
     row = np.arange(len(error))
     error[row, targets[:, CONTEXT:].ravel()] -= total.ravel()
     # The logits are the product of these rows with the weights "out" above "after".
-    before = np.zeros((len(error), WIDTH + CLASSES + 1), np.float32)
+    before = _room("before", (len(error), WIDTH + CLASSES + 1))
+    before[:, WIDTH:] = 0
     np.multiply(mixed.reshape(-1, WIDTH), scale, out=before[:, :WIDTH])
     before[row, WIDTH + inputs[:, CONTEXT:].ravel()] = scale[:, 0]
     to_weights = before.T @ error
-    to_mixed = error @ w["out"].T
+    to_mixed = np.matmul(error, w["out"].T, out=_room("to_mixed", (len(error), WIDTH), error.dtype))
     to_mixed *= scale
     to_mixed = to_mixed.reshape(mixed.shape)
-    to_score = to_mixed @ v.transpose(0, 2, 1)
+    to_score = np.matmul(to_mixed, v.transpose(0, 2, 1), out=_room("to_score", share.shape, error.dtype))
     to_score -= np.einsum("btw,btw->bt", to_mixed, mixed)[:, :, None]
     to_score *= share
-    to_projected = np.zeros((*inputs.shape, 3 * WIDTH), np.float32)
+    to_projected = _room("to_projected", (*inputs.shape, 3 * WIDTH))
+    to_projected[:, :CONTEXT, :WIDTH] = 0
     np.matmul(to_score, k, out=to_projected[:, CONTEXT:, :WIDTH])
     np.matmul(to_score.transpose(0, 2, 1), q, out=to_projected[:, :, WIDTH : 2 * WIDTH])
     np.matmul(share.transpose(0, 2, 1), to_mixed, out=to_projected[:, :, 2 * WIDTH :])

@@ -1,7 +1,7 @@
 """Score texts with a causal attention model and with word counts of the whole corpus.
 
-The attention model reads subword ids in overlapping windows and scores each id
-once.  It is trained where the data lies: every partition runs through its
+Every text is encoded once, into a stored table of subword ids.  The attention
+model reads these ids in overlapping windows and scores each id once.  It is trained where the data lies: every partition runs through its
 training texts from the same weights, and the results are averaged.  An eighth of
 the texts is learned first, which gives the partitions a common start for the
 others.  The model and the word baseline both learn from every training text.
@@ -32,6 +32,9 @@ SHIPPED_WORDS = 1_000_000
 NEIGHBOURS = 32
 # Windows take about forty times the bytes of their text, so texts are read in small runs.
 RUN_BYTES = 1 << 20
+RUN_IDS = 400_000
+# Small row groups keep few ids in memory while they are written.
+ROW_GROUP_BYTES = 1 << 25
 
 
 def training_part(doc_id):
@@ -66,10 +69,23 @@ def frequent_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words[order], n[order]
 
 
-def _closed(texts: pa.Array, tokenizer: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of ids in which every text is followed by the end id."""
+def _closed(texts: pa.Array, tokenizer: str) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of texts as binary values: a text's ids and the end id, in two bytes each."""
     for first, ids, ends in encode_texts(texts, tokenizer, RUN_BYTES):
-        yield first, np.insert(ids, ends[1:], END), ends + np.arange(len(ends))
+        closed = np.insert(ids.astype("<u2", copy=False), ends[1:], END)
+        bounds = 2 * (ends + np.arange(len(ends)))
+        yield first, pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(closed)])
+
+
+def _stored(values: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, ends) for runs of about RUN_IDS ids; ends has each text's end within ids, after a leading 0."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1] // 2
+    ids = np.frombuffer(values.buffers()[2] or b"", "<u2")
+    first = 0
+    while first < len(values):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_IDS, side="right")) - 1)
+        yield first, ids[offsets[first] : offsets[last]], (offsets[first : last + 1] - offsets[first]).astype(np.int64)
+        first = last
 
 
 def _summed(frame: DataFrame, function, shape: tuple[int, ...]) -> np.ndarray:
@@ -83,19 +99,22 @@ def _summed(frame: DataFrame, function, shape: tuple[int, ...]) -> np.ndarray:
     return parts.treeAggregate(np.zeros(int(np.prod(shape)), np.float64), lambda a, b: a + b, lambda a, b: a + b).reshape(shape)
 
 
-def fit_model(texts: DataFrame, tokenizer: str) -> dict:
-    """Classes of ids, shares within their class, and attention weights, learned from all given texts."""
+def fit_model(encoded: DataFrame) -> dict:
+    """Classes of ids, shares within their class, and attention weights, learned from all given texts.
+
+    encoded has the texts' ids, and in the column `early` whether a text is among those learned first.
+    """
 
     def neighbours(batches) -> np.ndarray:
         seen = np.zeros(VOCABULARY * (NEIGHBOURS + 1))
         for batch in batches:
-            for _, ids, _ in _closed(batch.column(0), tokenizer):
+            for _, ids, _ in _stored(batch.column(0)):
                 left = ids[:-1].astype(np.int64) * 2654435761 % 4294967296 * NEIGHBOURS >> 32
                 seen += np.bincount(ids[1:].astype(np.int64) * (NEIGHBOURS + 1) + left, minlength=len(seen))
                 seen += np.bincount(ids.astype(np.int64) * (NEIGHBOURS + 1) + NEIGHBOURS, minlength=len(seen))
         return seen
 
-    seen = _summed(texts, neighbours, (VOCABULARY, NEIGHBOURS + 1))
+    seen = _summed(encoded.select("ids"), neighbours, (VOCABULARY, NEIGHBOURS + 1))
     count = seen[:, -1] + 0.1
     profile = np.sqrt(seen[:, :-1] / np.maximum(seen[:, :-1].sum(axis=1, keepdims=True), 1))
     common = np.argsort(-count)[:4000]
@@ -106,20 +125,19 @@ def fit_model(texts: DataFrame, tokenizer: str) -> dict:
     weights = attention.new_weights()
     names = list(weights)
     sizes = [weights[n].size for n in names]
-    first = F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0
-    for part in (texts.filter(first), texts.filter(~first)):
+    for part in (encoded.filter("early"), encoded.filter("NOT early")):
 
         def replica(batches, start=weights) -> np.ndarray:
             learner, trained = attention.Learner(start), 0
             for batch in batches:
-                for _, ids, ends in _closed(batch.column(0), tokenizer):
+                for _, ids, ends in _stored(batch.column(0)):
                     inputs, targets, at = attention.windows(classes[ids], ends)
                     mixed = np.random.default_rng(len(inputs)).permutation(len(inputs))
                     learner.learn(inputs[mixed], targets[mixed], at[mixed] >= 0)
                     trained += len(inputs)
             return np.append(np.concatenate([learner.weights[n].ravel() for n in names]), 1) * trained
 
-        total = _summed(part, replica, (sum(sizes) + 1,))
+        total = _summed(part.select("ids"), replica, (sum(sizes) + 1,))
         if total[-1]:
             learned = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
             weights = {n: p.reshape(weights[n].shape) for n, p in zip(names, learned)}
@@ -152,15 +170,15 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
     n_texts = training.count()
     size = counts.agg(F.count("word").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     total, distinct = size["n"] + n_texts, size["v"] + (n_texts > 0)
-    shared = spark.sparkContext.broadcast((frequent_words(counts), fit_model(training.select("text"), path)))
+    frequent = spark.sparkContext.broadcast(frequent_words(counts))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (words, n), model = shared.value
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, n = frequent.value
         for batch in batches:
-            for first, ids, ends in _closed(batch.column(1), path):
-                run = batch.column(1).slice(first, len(ends) - 1)
+            for first, closed in _closed(batch.column("text"), path):
+                run = batch.slice(first, len(closed))
                 sums, known, tokens, rare, rare_ends = [], [], [], [], [np.zeros(1, np.int64)]
-                for _, small in slices(run):
+                for _, small in slices(run.column("text")):
                     hashes, bounds = hash_words(small, NOT_SPACE)
                     order = np.argsort(hashes)
                     at = np.empty(len(hashes), np.int64)
@@ -176,12 +194,29 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
                     rare_ends.append(rare_ends[-1][-1] + np.cumsum(running(found == 0)))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(rare_ends), pa.int32()), pa.array(np.concatenate(rare)))
                 numbers = [pa.array(np.concatenate(x)) for x in (tokens, known, sums)]
-                columns = [batch.column(0).slice(first, len(run)), *numbers, lists, pa.array(model_scores(model, ids, ends))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "words", "known", "logs", "rare", "score"])
+                columns = [*(run.column(c) for c in ("id", "learn", "early")), *numbers, lists, closed]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "learn", "early", "words", "known", "logs", "rare", "ids"])
 
     kind = source.schema["id"].dataType.simpleString()
-    scored = source.select("id", "text").mapInArrow(score, f"id {kind}, words long, known long, logs double, rare array<long>, score double")
-    scored = write_table(scored.withColumn("row", F.monotonically_increasing_id()), new_table_path(spark, "text_scores"))
+    early = F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0
+    encoded = source.withColumn("early", early).mapInArrow(
+        encode, f"id {kind}, learn boolean, early boolean, words long, known long, logs double, rare array<long>, ids binary"
+    )
+    stored = new_table_path(spark, "encoded_texts")
+    encoded.withColumn("row", F.monotonically_increasing_id()).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(stored)
+    encoded = spark.read.parquet(stored)
+    fitted = spark.sparkContext.broadcast(fit_model(encoded.filter("learn")))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, ids, ends in _stored(batch.column("ids")):
+                run = batch.slice(first, len(ends) - 1).drop_columns(["ids"])
+                yield run.append_column("score", pa.array(model_scores(fitted.value, ids, ends)))
+
+    scored = encoded.select("id", "words", "known", "logs", "rare", "row", "ids").mapInArrow(
+        score, f"id {kind}, words long, known long, logs double, rare array<long>, row long, score double"
+    )
+    scored = write_table(scored, new_table_path(spark, "text_scores"))
     others = scored.select("row", F.explode("rare").alias("word")).join(counts, "word")
     others = others.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.col("n") + 1.0)).alias("more_logs"))
     tokens = F.col("words") + 1
