@@ -32,7 +32,6 @@ SHIPPED_WORDS = 1_000_000
 NEIGHBOURS = 32
 # Windows take about forty times the bytes of their text, so texts are read in small runs.
 RUN_BYTES = 1 << 20
-RUN_IDS = 400_000
 # Small row groups keep few ids in memory while they are written.
 ROW_GROUP_BYTES = 1 << 25
 
@@ -77,13 +76,14 @@ def _closed(texts: pa.Array, tokenizer: str) -> Iterator[tuple[int, pa.Array]]:
         yield first, pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(closed)])
 
 
-def _stored(values: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, ids, ends) for runs of about RUN_IDS ids; ends has each text's end within ids, after a leading 0."""
+def _stored(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, ids, ends) for runs of about RUN_BYTES of text; ends has each text's end within ids, after a leading 0."""
+    values, read = batch.column("ids"), np.concatenate([[0], np.cumsum(batch.column("bytes").to_numpy(), dtype=np.int64)])
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1] // 2
     ids = np.frombuffer(values.buffers()[2] or b"", "<u2")
     first = 0
     while first < len(values):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_IDS, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(read, read[first] + RUN_BYTES, side="right")) - 1)
         yield first, ids[offsets[first] : offsets[last]], (offsets[first : last + 1] - offsets[first]).astype(np.int64)
         first = last
 
@@ -102,19 +102,19 @@ def _summed(frame: DataFrame, function, shape: tuple[int, ...]) -> np.ndarray:
 def fit_model(encoded: DataFrame) -> dict:
     """Classes of ids, shares within their class, and attention weights, learned from all given texts.
 
-    encoded has the texts' ids, and in the column `early` whether a text is among those learned first.
+    encoded has the texts' ids, their sizes in bytes, and in the column `early` whether a text is among those learned first.
     """
 
     def neighbours(batches) -> np.ndarray:
         seen = np.zeros(VOCABULARY * (NEIGHBOURS + 1))
         for batch in batches:
-            for _, ids, _ in _stored(batch.column(0)):
+            for _, ids, _ in _stored(batch):
                 left = ids[:-1].astype(np.int64) * 2654435761 % 4294967296 * NEIGHBOURS >> 32
                 seen += np.bincount(ids[1:].astype(np.int64) * (NEIGHBOURS + 1) + left, minlength=len(seen))
                 seen += np.bincount(ids.astype(np.int64) * (NEIGHBOURS + 1) + NEIGHBOURS, minlength=len(seen))
         return seen
 
-    seen = _summed(encoded.select("ids"), neighbours, (VOCABULARY, NEIGHBOURS + 1))
+    seen = _summed(encoded.select("ids", "bytes"), neighbours, (VOCABULARY, NEIGHBOURS + 1))
     count = seen[:, -1] + 0.1
     profile = np.sqrt(seen[:, :-1] / np.maximum(seen[:, :-1].sum(axis=1, keepdims=True), 1))
     common = np.argsort(-count)[:4000]
@@ -130,14 +130,14 @@ def fit_model(encoded: DataFrame) -> dict:
         def replica(batches, start=weights) -> np.ndarray:
             learner, trained = attention.Learner(start), 0
             for batch in batches:
-                for _, ids, ends in _stored(batch.column(0)):
+                for _, ids, ends in _stored(batch):
                     inputs, targets, at = attention.windows(classes[ids], ends)
                     mixed = np.random.default_rng(len(inputs)).permutation(len(inputs))
                     learner.learn(inputs[mixed], targets[mixed], at[mixed] >= 0)
                     trained += len(inputs)
             return np.append(np.concatenate([learner.weights[n].ravel() for n in names]), 1) * trained
 
-        total = _summed(part.select("ids"), replica, (sum(sizes) + 1,))
+        total = _summed(part.select("ids", "bytes"), replica, (sum(sizes) + 1,))
         if total[-1]:
             learned = np.split((total[:-1] / total[-1]).astype(np.float32), np.cumsum(sizes)[:-1])
             weights = {n: p.reshape(weights[n].shape) for n, p in zip(names, learned)}
@@ -194,13 +194,13 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
                     rare_ends.append(rare_ends[-1][-1] + np.cumsum(running(found == 0)))
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(rare_ends), pa.int32()), pa.array(np.concatenate(rare)))
                 numbers = [pa.array(np.concatenate(x)) for x in (tokens, known, sums)]
-                columns = [*(run.column(c) for c in ("id", "learn", "early")), *numbers, lists, closed]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "learn", "early", "words", "known", "logs", "rare", "ids"])
+                columns = [*(run.column(c) for c in ("id", "learn", "early", "bytes")), *numbers, lists, closed]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "learn", "early", "bytes", "words", "known", "logs", "rare", "ids"])
 
     kind = source.schema["id"].dataType.simpleString()
     early = F.pmod(F.xxhash64("text"), F.lit(FIRST_PART)) == 0
-    encoded = source.withColumn("early", early).mapInArrow(
-        encode, f"id {kind}, learn boolean, early boolean, words long, known long, logs double, rare array<long>, ids binary"
+    encoded = source.withColumns({"early": early, "bytes": F.octet_length("text")}).mapInArrow(
+        encode, f"id {kind}, learn boolean, early boolean, bytes int, words long, known long, logs double, rare array<long>, ids binary"
     )
     stored = new_table_path(spark, "encoded_texts")
     encoded.withColumn("row", F.monotonically_increasing_id()).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(stored)
@@ -209,11 +209,11 @@ def score_texts(documents: DataFrame, learn_from, doc_id: str = "doc_id", text:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, ids, ends in _stored(batch.column("ids")):
-                run = batch.slice(first, len(ends) - 1).drop_columns(["ids"])
+            for first, ids, ends in _stored(batch):
+                run = batch.slice(first, len(ends) - 1).drop_columns(["ids", "bytes"])
                 yield run.append_column("score", pa.array(model_scores(fitted.value, ids, ends)))
 
-    scored = encoded.select("id", "words", "known", "logs", "rare", "row", "ids").mapInArrow(
+    scored = encoded.select("id", "words", "known", "logs", "rare", "row", "ids", "bytes").mapInArrow(
         score, f"id {kind}, words long, known long, logs double, rare array<long>, row long, score double"
     )
     scored = write_table(scored, new_table_path(spark, "text_scores"))
